@@ -83,8 +83,8 @@ def ingest_feed(spark: SparkSession, path: str, clean_path: str, quarantine_path
 def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Validate the feed into a clean table and a quarantine table."""
     return ingest_feed(spark, table_path(root, "txn_records"),
-                       output_path(spark, "tables", "txn_clean"),
-                       output_path(spark, "tables", "txn_quarantine"))
+                       output_path(spark, root, "tables", "txn_clean"),
+                       output_path(spark, root, "tables", "txn_quarantine"))
 
 
 def snapshot_rows(t: DataFrame) -> DataFrame:
@@ -119,4 +119,4 @@ def write_snapshot_of(spark: SparkSession, rows: DataFrame, folder: str) -> Data
 def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot baseline and recent feed rows as one dataset version."""
     return write_snapshot_of(spark, snapshot_rows(feed(spark, root)),
-                             output_path(spark, "datasets"))
+                             output_path(spark, root, "datasets"))

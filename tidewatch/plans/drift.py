@@ -156,7 +156,7 @@ def drift_report(spark: SparkSession, root: str) -> DataFrame:
     from tidewatch.plans.incidents import log_drift_report
     ref, cur = sides(spark, root)
     results, report = drift_report_of(ref, cur)
-    log_drift_report(spark, results, report, by=[], as_of=C.SPAN_END)
+    log_drift_report(spark, root, results, report, by=[], as_of=C.SPAN_END)
     return report
 
 

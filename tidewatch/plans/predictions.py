@@ -42,7 +42,7 @@ def prediction_log_compaction(spark: SparkSession, root: str) -> DataFrame:
     same input adds nothing.  Returns the stored table."""
     clean = L.compact_predictions(read_table(spark, root, "predictions"),
                                   read_table(spark, root, "model_versions"))
-    path = output_path(spark, "tables", "predictions_clean")
+    path = output_path(spark, root, "tables", "predictions_clean")
     return append_new_rows(clean, path, key=["id"], partition_by=["day", "model_version_id"])
 
 

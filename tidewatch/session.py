@@ -44,10 +44,18 @@ def build_session(master: str | None = None, app: str = "tidewatch",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, read from the session."""
+    """The cluster's checkpoint folder, read from the session.
+
+    On a cluster ``spark.checkpoint.dir`` must name shared storage.  A
+    session running in local mode has one machine, so there a fresh folder
+    below the system temporary folder is used when the setting is unset."""
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and spark.sparkContext.master.startswith("local"):
+            import tempfile
+            d = tempfile.mkdtemp(prefix="tidewatch-")
+            spark.conf.set("spark.checkpoint.dir", d)
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
@@ -69,8 +77,19 @@ def output_root(spark: SparkSession) -> str:
     return f"{parent.rstrip('/')}/tidewatch"
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([output_root(spark), *parts])
+def dataset_scope(root: str) -> str:
+    """A folder name for the source dataset at ``root``: its last path
+    part and a short hash of the whole path, so that outputs derived from
+    different sources never mix."""
+    import hashlib
+    clean = root.rstrip("/")
+    base = clean.rsplit("/", 1)[-1] or "root"
+    return f"{base}-{hashlib.md5(clean.encode()).hexdigest()[:8]}"
+
+
+def output_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Location of an output table derived from the dataset at ``root``."""
+    return "/".join([output_root(spark), dataset_scope(root), *parts])
 
 
 def freeze(df: DataFrame) -> DataFrame:
