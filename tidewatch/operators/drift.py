@@ -62,18 +62,16 @@ def _spine(ref: DataFrame, cur: DataFrame, keys: list[str], spine: DataFrame | N
 # ------------------------------------------------------------------------ PSI
 
 
-def quantile_edges(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
-    """Per key group, the sorted distinct linearly interpolated percentiles
-    0, 100/bins, ..., 100 of the reference values (NumPy's default rule), as
-    ``edges array<double>``; also ``n_ref``, ``ref_min`` and ``ref_max``.
-
-    Order statistics are read from exact running counts, so no group is
-    ever held in one task."""
-    counts = ref.groupBy(*keys, "value").agg(F.count("*").alias("cnt"))
+def exact_quantiles(df: DataFrame, keys: list[str], qs: list[float], value: str = "value") -> DataFrame:
+    """Exact linearly interpolated quantiles (NumPy's default rule) of
+    ``value`` per key group: one row per (keys, i) with ``q`` the i-th
+    requested quantile.  Order statistics are read from exact running
+    counts over distinct values, so no group is ever held in one task."""
+    if not keys:
+        return exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], qs, value).drop("_g")
+    counts = df.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("cnt"))
     ranked = running_sums(counts, keys, "value", ["cnt"])
-    stats = ref.groupBy(*keys).agg(F.count("*").alias("n_ref"), F.min("value").alias("ref_min"),
-                                   F.max("value").alias("ref_max"))
-    qs = [(k * (100 // bins) if 100 % bins == 0 else k * 100.0 / bins) / 100 for k in range(bins + 1)]
+    stats = counts.groupBy(*keys).agg(F.sum("cnt").alias("n_ref"))
     n1 = (F.col("n_ref") - 1).cast("double")
     targets = F.array(*[
         F.struct(F.lit(i).alias("i"),
@@ -81,9 +79,8 @@ def quantile_edges(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame
                  (F.lit(q) * n1 - F.floor(F.lit(q) * n1)).alias("t"))
         for i, q in enumerate(qs)])
     tgt = stats.select(*keys, "n_ref", targets.alias("_targets"))
-    r = (ranked.join(tgt, keys)
-         .withColumn("_from", F.col("cum_cnt") - F.col("cnt"))
-         .withColumn("_to", F.col("cum_cnt") - 1))
+    r = ranked.join(tgt, keys).withColumn("_from", F.col("cum_cnt") - F.col("cnt"))
+    r = r.withColumn("_to", F.col("cum_cnt") - 1)
     hit = F.filter("_targets", lambda s: (
         ((s["lo"] >= F.col("_from")) & (s["lo"] <= F.col("_to"))) |
         ((F.least(s["lo"] + 1, F.col("n_ref") - 1) >= F.col("_from")) &
@@ -100,7 +97,17 @@ def quantile_edges(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame
     diff = F.col("b") - F.col("a")
     v = F.when(F.col("t") >= 0.5, F.col("b") - diff * (1 - F.col("t"))).otherwise(
         F.col("a") + diff * F.col("t"))
-    edges = (per_q.withColumn("q", v).groupBy(*keys)
+    return per_q.select(*keys, "i", v.alias("q"))
+
+
+def quantile_edges(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
+    """Per key group, the sorted distinct linearly interpolated percentiles
+    0, 100/bins, ..., 100 of the reference values, as ``edges
+    array<double>``; also ``n_ref``, ``ref_min`` and ``ref_max``."""
+    stats = ref.groupBy(*keys).agg(F.count("*").alias("n_ref"), F.min("value").alias("ref_min"),
+                                   F.max("value").alias("ref_max"))
+    qs = [(k * (100 // bins) if 100 % bins == 0 else k * 100.0 / bins) / 100 for k in range(bins + 1)]
+    edges = (exact_quantiles(ref, keys, qs).groupBy(*keys)
              .agg(F.array_sort(F.array_distinct(F.collect_list("q"))).alias("edges")))
     return stats.join(edges, keys, "left")
 
