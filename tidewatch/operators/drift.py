@@ -148,27 +148,33 @@ def psi_reference(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
     return spine.join(binned, [*keys, "bin"], "left").fillna(0, ["ref_count"])
 
 
-def psi_against(reference: DataFrame, cur: DataFrame, keys: list[str],
-                cur_by: list[str] | None = None, eps: float = 1e-4,
-                spine: DataFrame | None = None) -> DataFrame:
-    """PSI of current values against stored reference bins
-    (``psi_reference``).  Returns ``(cur_by..., keys..., score, n_ref,
-    n_cur)`` with the unrounded score; an empty side scores 0."""
+def bin_counts(reference: DataFrame, cur: DataFrame, keys: list[str], cur_by: list[str] | None = None) -> DataFrame:
+    """Current rows counted per reference bin: ``(cur_by..., keys..., bin,
+    cur_count)``.  Distinct values are binned once, so the array scan runs
+    per value, not per row."""
+    g = list(cur_by or []) + keys
+    ref_inner = reference.select(*keys, "inner").dropDuplicates(keys)
+    cur_counts = cur.groupBy(*g, "value").agg(F.count("*").alias("cnt"))
+    return (cur_counts.join(ref_inner, keys)
+            .withColumn("bin", _bin_of())
+            .groupBy(*g, "bin").agg(F.sum("cnt").alias("cur_count")))
+
+
+def psi_from_bins(reference: DataFrame, cur_bins: DataFrame, n_cur: DataFrame, keys: list[str],
+                  cur_by: list[str] | None = None, eps: float = 1e-4,
+                  spine: DataFrame | None = None) -> DataFrame:
+    """PSI from current bin counts ``(cur_by..., keys..., bin, cur_count)``
+    and totals ``(cur_by..., keys..., n_cur)`` against stored reference
+    bins.  Returns ``(cur_by..., keys..., score, n_ref, n_cur)``."""
     cur_by = list(cur_by or [])
     g = cur_by + keys
-    ref_inner = reference.select(*keys, "inner", "n_bins", "n_ref").dropDuplicates(keys)
-    cur_counts = cur.groupBy(*g, "value").agg(F.count("*").alias("cnt"))
-    cur_bins = (cur_counts.join(ref_inner.select(*keys, "inner"), keys)
-                .withColumn("bin", _bin_of())
-                .groupBy(*g, "bin").agg(F.sum("cnt").alias("cur_count")))
-    n_cur = cur.groupBy(*g).agg(F.count("*").alias("n_cur"))
+    ref_inner = reference.select(*keys, "n_bins", "n_ref").dropDuplicates(keys)
     groups = spine if spine is not None else n_cur.select(*g)
-    groups = groups.join(n_cur, g, "left").join(ref_inner.select(*keys, "n_bins", "n_ref"), keys, "left")
+    groups = groups.join(n_cur, g, "left").join(ref_inner, keys, "left")
     cells = (groups.filter(F.col("n_bins").isNotNull())
-             .select(*g, F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)).alias("bin"))
+             .select(*g, "n_ref", "n_cur", F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)).alias("bin"))
              .join(reference.select(*keys, "bin", "ref_count"), [*keys, "bin"], "left")
-             .join(cur_bins, [*g, "bin"], "left")
-             .join(groups.select(*g, "n_ref", "n_cur"), g, "left"))
+             .join(cur_bins, [*g, "bin"], "left"))
     r = F.coalesce(F.col("ref_count"), F.lit(0)) / F.col("n_ref")
     c = F.coalesce(F.col("cur_count"), F.lit(0)) / F.col("n_cur")
     r = F.when(r == 0, F.lit(eps)).otherwise(r)
@@ -182,6 +188,17 @@ def psi_against(reference: DataFrame, cur: DataFrame, keys: list[str],
                       F.coalesce("n_cur", F.lit(0)).alias("n_cur"))
 
 
+def psi_against(reference: DataFrame, cur: DataFrame, keys: list[str],
+                cur_by: list[str] | None = None, eps: float = 1e-4,
+                spine: DataFrame | None = None) -> DataFrame:
+    """PSI of current values against stored reference bins
+    (``psi_reference``).  Returns ``(cur_by..., keys..., score, n_ref,
+    n_cur)`` with the unrounded score; an empty side scores 0."""
+    g = list(cur_by or []) + keys
+    n_cur = cur.groupBy(*g).agg(F.count("*").alias("n_cur"))
+    return psi_from_bins(reference, bin_counts(reference, cur, keys, cur_by), n_cur, keys, cur_by, eps, spine)
+
+
 def psi(ref: DataFrame, cur: DataFrame, keys: list[str], cur_by: list[str] | None = None,
         bins: int = 10, eps: float = 1e-4, spine: DataFrame | None = None) -> DataFrame:
     """Population stability index over reference-quantile bins."""

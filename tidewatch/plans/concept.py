@@ -9,7 +9,7 @@ from tidewatch.operators import concept as CD
 from tidewatch.operators import labels as L
 
 from tidewatch.plans import predictions as P
-from tidewatch.session import output_path
+from tidewatch.session import freeze, output_path
 from tidewatch.sources.sinks import append_new_rows, table_exists
 from tidewatch.sources.tables import read_table
 
@@ -75,9 +75,9 @@ def drift_job_step(spark: SparkSession, root: str, labels: DataFrame) -> DataFra
     if table_exists(spark, err_path):
         done = spark.read.parquet(err_path).select("label_id", "prediction_row_id")
         errors = errors.join(done, ["label_id", "prediction_row_id"], "left_anti")
-    new = CD.positions(errors, offset=state.select("model_version_id", "n") if state is not None else None)
-    new = append_new_rows(new, err_path, key=["label_id", "prediction_row_id"]).join(
-        new.select("label_id", "prediction_row_id"), ["label_id", "prediction_row_id"], "left_semi")
+    # materialised before the append, which changes what the anti-join sees
+    new = freeze(CD.positions(errors, offset=state.select("model_version_id", "n") if state is not None else None))
+    append_new_rows(new, err_path, key=["label_id", "prediction_row_id"])
     alarms, final = CD.detect(new, state, ("PageHinkley", "DDM"))
     append_new_rows(CD.events(alarms), ev_path, key=["model_version_id", "label_id", "detector"])
     append_new_rows(final, state_path, key=["model_version_id", "n"])

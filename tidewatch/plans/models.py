@@ -204,3 +204,40 @@ def retrain_candidate(spark: SparkSession, root: str, trials: int = 3) -> DataFr
         "precision double, recall double, f1 double, run string")
     append_new_rows(row, output_path(spark, root, "tables", "candidate_metrics"), key=["version_tag"])
     return row.drop("run")
+
+
+def saved_model(spark: SparkSession, root: str, name: str) -> PipelineModel:
+    """A saved model by name, trained first when absent."""
+    path = output_path(spark, root, "models", name)
+    try:
+        return PipelineModel.load(path)
+    except Exception:  # not trained yet
+        {"logistic_regression": train_logistic, "random_forest": train_forest}[name](spark, root)
+        return PipelineModel.load(path)
+
+
+PRODUCTION_MODEL = "logistic_regression"
+CANDIDATE_MODEL = "random_forest"
+
+
+def score_side_by_side(production: PipelineModel, candidate: PipelineModel, rows: DataFrame,
+                       keep: list[str]) -> DataFrame:
+    """Both models' probabilities and decisions for the same rows."""
+    raw = list(rows.columns)
+    a = (TR.score(production, rows, raw).withColumnRenamed("p", "production_p")
+         .withColumnRenamed("prediction", "production_prediction"))
+    b = TR.score(candidate, a, raw + ["production_p", "production_prediction"])
+    return b.select(*keep, "production_p", F.col("p").alias("candidate_p"), "production_prediction",
+                    F.col("prediction").alias("candidate_prediction"),
+                    F.abs(F.col("p") - F.col("production_p")).alias("abs_gap"))
+
+
+def shadow_score(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged request scored by the production and the candidate
+    model side by side."""
+    rows = PF.align_features(spark, root)
+    out = score_side_by_side(saved_model(spark, root, PRODUCTION_MODEL), saved_model(spark, root, CANDIDATE_MODEL),
+                             rows, ["id"])
+    return out.select("id", F.round("production_p", 4).alias("production_p"),
+                      F.round("candidate_p", 4).alias("candidate_p"), "production_prediction",
+                      "candidate_prediction", F.round("abs_gap", 4).alias("abs_gap"))
