@@ -15,8 +15,10 @@ feature column -- to one task.  Instead:
 4. the running sum inside each ``(group, bucket)`` plus its offset gives the
    exact running sum.
 
-Buckets default to four per shuffle partition (8 to 1024), so that the work
-per task stays even as the cluster and the data grow.
+The number of buckets follows the data: one cheap aggregate finds the
+largest group, and each bucket gets at most ``rows_per_bucket`` rows (up to
+``max_buckets`` buckets).  Groups that fit one bucket skip the quantile step
+and take a plain window per group, which is then bounded by that size.
 """
 
 from __future__ import annotations
@@ -27,11 +29,16 @@ from pyspark.sql import functions as F
 from tidewatch.session import freeze
 
 MAX_BROADCAST_GROUPS = 200_000
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
 
 
-def default_buckets(spark) -> int:
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, min(1024, 4 * n))
+def bucket_count(df: DataFrame, by: list[str], rows_per_bucket: int = ROWS_PER_BUCKET,
+                 max_buckets: int = MAX_BUCKETS) -> int:
+    """Buckets needed so that no bucket of the largest group exceeds
+    ``rows_per_bucket`` rows."""
+    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    return int(max(1, min(max_buckets, -(-largest // rows_per_bucket))))
 
 
 def running_sums(df: DataFrame, by: list[str], value: str, weights: list[str],
@@ -49,7 +56,7 @@ def running_sums(df: DataFrame, by: list[str], value: str, weights: list[str],
     if not by:
         return running_sums(df.withColumn("_g", F.lit(0)), ["_g"], value, weights,
                             tiebreak, buckets, with_next).drop("_g")
-    buckets = buckets or default_buckets(spark)
+    buckets = buckets or bucket_count(df, by)
     order = [F.col(value)] + [F.col(c) for c in tiebreak]
 
     if buckets > 1:
@@ -78,6 +85,13 @@ def running_sums(df: DataFrame, by: list[str], value: str, weights: list[str],
         out = out.withColumn(f"_in_{w}", F.sum(w).over(inner_run))
     if with_next:
         out = out.withColumn("_next_in", F.lead(value).over(inner))
+    if buckets <= 1:
+        # every group fits one bucket: the window alone is exact
+        for w in weights:
+            out = out.withColumnRenamed(f"_in_{w}", f"cum_{w}")
+        if with_next:
+            out = out.withColumnRenamed("_next_in", "next_value")
+        return out.drop("_bucket")
 
     aggs = [F.sum(w).alias(f"_tot_{w}") for w in weights]
     if with_next:

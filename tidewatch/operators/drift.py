@@ -62,14 +62,22 @@ def _spine(ref: DataFrame, cur: DataFrame, keys: list[str], spine: DataFrame | N
 # ------------------------------------------------------------------------ PSI
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], qs: list[float], value: str = "value") -> DataFrame:
+def value_counts(long: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """One row per (keys, distinct value) with its row count ``cnt``: the
+    one aggregate every order statistic of a side is read from."""
+    return long.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("cnt"))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], qs: list[float], value: str = "value",
+                    counted: bool = False) -> DataFrame:
     """Exact linearly interpolated quantiles (NumPy's default rule) of
     ``value`` per key group: one row per (keys, i) with ``q`` the i-th
     requested quantile.  Order statistics are read from exact running
-    counts over distinct values, so no group is ever held in one task."""
+    counts over distinct values, so no group is ever held in one task.
+    With ``counted`` the input is already ``value_counts`` output."""
     if not keys:
-        return exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], qs, value).drop("_g")
-    counts = df.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("cnt"))
+        return exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], qs, value, counted).drop("_g")
+    counts = df if counted else value_counts(df, keys, value)
     ranked = running_sums(counts, keys, "value", ["cnt"])
     stats = counts.groupBy(*keys).agg(F.sum("cnt").alias("n_ref"))
     n1 = (F.col("n_ref") - 1).cast("double")
@@ -100,24 +108,25 @@ def exact_quantiles(df: DataFrame, keys: list[str], qs: list[float], value: str
     return per_q.select(*keys, "i", v.alias("q"))
 
 
-def quantile_edges(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
+def quantile_edges(counts: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
     """Per key group, the sorted distinct linearly interpolated percentiles
-    0, 100/bins, ..., 100 of the reference values, as ``edges
-    array<double>``; also ``n_ref``, ``ref_min`` and ``ref_max``."""
-    stats = ref.groupBy(*keys).agg(F.count("*").alias("n_ref"), F.min("value").alias("ref_min"),
-                                   F.max("value").alias("ref_max"))
+    0, 100/bins, ..., 100 of the reference values (given as
+    ``value_counts``), as ``edges array<double>``; also ``n_ref``,
+    ``ref_min`` and ``ref_max``."""
+    stats = counts.groupBy(*keys).agg(F.sum("cnt").alias("n_ref"), F.min("value").alias("ref_min"),
+                                      F.max("value").alias("ref_max"))
     qs = [(k * (100 // bins) if 100 % bins == 0 else k * 100.0 / bins) / 100 for k in range(bins + 1)]
-    edges = (exact_quantiles(ref, keys, qs).groupBy(*keys)
+    edges = (exact_quantiles(counts, keys, qs, counted=True).groupBy(*keys)
              .agg(F.array_sort(F.array_distinct(F.collect_list("q"))).alias("edges")))
     return stats.join(edges, keys, "left")
 
 
-def psi_bins(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
+def psi_bins(counts: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
     """Frozen reference bins per key group: ``inner`` edges (bin of x is the
     number of inner edges <= x), ``n_bins`` and ``n_ref``.  With a single
     distinct edge, eleven even edges from min to max + 1e-5 are used; the
     outer edges are always open (-inf, +inf)."""
-    q = quantile_edges(ref, keys, bins)
+    q = quantile_edges(counts, keys, bins)
     step = (F.col("ref_max") + F.lit(1e-5) - F.col("ref_min")) / F.lit(float(bins))
     even = F.transform(F.sequence(F.lit(1), F.lit(bins - 1)),
                        lambda i: i.cast("double") * step + F.col("ref_min"))
@@ -138,8 +147,8 @@ def psi_reference(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
     ``inner``, ``n_bins``, ``n_ref``, ``bin``, ``ref_count``.  This small
     table is all a later comparison needs; store it to avoid rescanning the
     reference."""
-    b = psi_bins(ref, keys, bins)
-    counts = ref.groupBy(*keys, "value").agg(F.count("*").alias("cnt"))
+    counts = value_counts(ref, keys)
+    b = psi_bins(counts, keys, bins)
     binned = (counts.join(b.select(*keys, "inner"), keys)
               .withColumn("bin", _bin_of())
               .groupBy(*keys, "bin").agg(F.sum("cnt").alias("ref_count")))
@@ -154,7 +163,7 @@ def bin_counts(reference: DataFrame, cur: DataFrame, keys: list[str], cur_by: li
     per value, not per row."""
     g = list(cur_by or []) + keys
     ref_inner = reference.select(*keys, "inner").dropDuplicates(keys)
-    cur_counts = cur.groupBy(*g, "value").agg(F.count("*").alias("cnt"))
+    cur_counts = value_counts(cur, g)
     return (cur_counts.join(ref_inner, keys)
             .withColumn("bin", _bin_of())
             .groupBy(*g, "bin").agg(F.sum("cnt").alias("cur_count")))
@@ -195,8 +204,9 @@ def psi_against(reference: DataFrame, cur: DataFrame, keys: list[str],
     (``psi_reference``).  Returns ``(cur_by..., keys..., score, n_ref,
     n_cur)`` with the unrounded score; an empty side scores 0."""
     g = list(cur_by or []) + keys
-    n_cur = cur.groupBy(*g).agg(F.count("*").alias("n_cur"))
-    return psi_from_bins(reference, bin_counts(reference, cur, keys, cur_by), n_cur, keys, cur_by, eps, spine)
+    bins = bin_counts(reference, cur, keys, cur_by)
+    n_cur = bins.groupBy(*g).agg(F.sum("cur_count").alias("n_cur"))
+    return psi_from_bins(reference, bins, n_cur, keys, cur_by, eps, spine)
 
 
 def psi(ref: DataFrame, cur: DataFrame, keys: list[str], cur_by: list[str] | None = None,
