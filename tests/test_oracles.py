@@ -3,8 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewatch.plans import (data, drift, evaluation, features, incidents, operations,  # noqa: F401
-                             predictions, rollout)
+from tidewatch.plans import data, drift, evaluation, features, operations, predictions, rollout
 from tidewatch.plans import sql as SQL
 
 JOBS = {
@@ -15,6 +14,10 @@ JOBS = {
     "amount_bands": features.amount_bands,
     "drift_histogram": drift.drift_histogram,
     "drift_tvd": drift.drift_tvd,
+    "drift_psi": drift.drift_psi,
+    "drift_ks": drift.drift_ks,
+    "drift_js": drift.drift_js,
+    "drift_wasserstein": drift.drift_wasserstein,
     "moment_shift": drift.moment_shift,
     "join_labels": predictions.join_labels,
     "orphan_labels": predictions.orphan_labels,
