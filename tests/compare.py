@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,8 +32,10 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
         return v.isoformat()
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day).isoformat()
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -50,6 +53,8 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def close(a, b, tol=1e-6) -> bool:
+    if a == b:
+        return True
     if isinstance(a, float) and isinstance(b, float):
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
