@@ -93,10 +93,11 @@ def average_precision(df: DataFrame, by: list[str], label: str = "y", score: str
 
 def leaderboard(ap: DataFrame, auc: DataFrame, metrics: DataFrame, versions: DataFrame,
                 key: str = "model_version_id") -> DataFrame:
-    """Rank versions by rounded average precision, then ROC-AUC, then id."""
+    """Rank versions by average precision, then ROC-AUC, then id.  Inputs
+    carry the values at the precision that is ranked on (4 places)."""
     from pyspark.sql import Window
-    j = (ap.select(key, F.round("average_precision", 4).alias("average_precision"))
-         .join(auc.select(key, F.round("roc_auc", 4).alias("roc_auc")), key, "left")
+    j = (ap.select(key, "average_precision")
+         .join(auc.select(key, "roc_auc"), key, "left")
          .join(metrics.select(key, F.round("f1", 4).alias("f1")), key, "left")
          .join(F.broadcast(versions.select(F.col("id").alias(key), "model_name", "version")), key, "left"))
     # one row per model version: the window covers the registry, not the rows

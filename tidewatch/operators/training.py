@@ -80,8 +80,8 @@ def test_metrics(scored: DataFrame, label: str = "label", places: int = 4) -> Da
     """One row: rows, average precision, ROC-AUC, precision, recall and
     F1 at the 0.5 cut."""
     s = scored.select(F.col(label).cast("int").alias("y"), "p", "prediction", F.lit(1).alias("_g"))
-    ap = E.average_precision(s, ["_g"]).select("_g", F.round("average_precision", places).alias("average_precision"))
-    auc = E.roc_auc(s, ["_g"]).select("_g", F.round("roc_auc", places).alias("roc_auc"))
+    ap = E.average_precision(s, ["_g"], places=places).select("_g", "average_precision")
+    auc = E.roc_auc(s, ["_g"], places=places).select("_g", "roc_auc")
     m = E.classification_metrics(s, ["_g"], places=places)
     rows = E.confusion(s, ["_g"]).select("_g", F.col("rows").alias("test_rows"))
     return (rows.join(ap, "_g").join(auc, "_g").join(m, "_g")

@@ -33,15 +33,15 @@ def average_precision(spark: SparkSession, root: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Model versions ranked by average precision."""
     lab = P.labelled(spark, root)
-    return E.leaderboard(E.average_precision(lab, V), E.roc_auc(lab, V),
+    return E.leaderboard(E.average_precision(lab, V, places=4), E.roc_auc(lab, V, places=4),
                          E.classification_metrics(lab, V), read_table(spark, root, "model_versions"))
 
 
 def compare_runs(spark: SparkSession, root: str) -> DataFrame:
     """Metrics of every version side by side, best marked."""
     lab = P.labelled(spark, root)
-    return E.compare_runs(E.classification_metrics(lab, V), E.roc_auc(lab, V),
-                          E.average_precision(lab, V))
+    return E.compare_runs(E.classification_metrics(lab, V), E.roc_auc(lab, V, places=4),
+                          E.average_precision(lab, V, places=4))
 
 
 def performance_over_time(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def performance_over_time(spark: SparkSession, root: str) -> DataFrame:
     g = V + ["day"]
     m = E.classification_metrics(lab, g)
     rows = E.confusion(lab, g).select(*g, "rows")
-    ap = E.average_precision(lab, g).select(*g, F.round("average_precision", 4).alias("average_precision"))
+    ap = E.average_precision(lab, g, places=4).select(*g, "average_precision")
     return (m.join(rows, g).join(ap, g, "left")
             .select(*g, "rows", "precision", "recall", "f1", "average_precision"))
 
@@ -71,7 +71,7 @@ def performance_change_of(lab: DataFrame, by: list[str]) -> DataFrame:
     """Per group and metric: reference and current value, change."""
     s = sided(lab)
     g = by + ["side"]
-    m = E.classification_metrics(s, g).join(E.roc_auc(s, g).select(*g, F.round("roc_auc", 4).alias("roc_auc")),
+    m = E.classification_metrics(s, g).join(E.roc_auc(s, g, places=4).select(*g, "roc_auc"),
                                             g, "left")
     long = m.select(*g, *PERFORMANCE_METRICS).unpivot(g, PERFORMANCE_METRICS, "metric", "value")
     wide = long.groupBy(*by, "metric").agg(

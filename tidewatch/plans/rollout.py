@@ -43,7 +43,7 @@ def version_metrics(spark: SparkSession, root: str) -> DataFrame:
     its routes."""
     lab = P.labelled(spark, root)
     m = E.classification_metrics(lab, V).select(*V, "precision", "recall", "f1")
-    ap = E.average_precision(lab, V).select(*V, F.round("average_precision", 4).alias("average_precision"))
+    ap = E.average_precision(lab, V, places=4).select(*V, "average_precision")
     lat = RO.p95(P.clean_log(spark, root), V, "latency_ms").select(*V, F.round("p95", 2).alias("p95_latency_ms"))
     allv = P.clean_log(spark, root).select(*V).distinct()
     return allv.join(m, V, "left").join(ap, V, "left").join(lat, V, "left")
