@@ -14,6 +14,10 @@ JOBS = {
     "amount_bands": features.amount_bands,
     "drift_histogram": drift.drift_histogram,
     "drift_tvd": drift.drift_tvd,
+    "drift_scorecard": drift.drift_scorecard,
+    "drift_over_time": drift.drift_over_time,
+    "feature_log": features.feature_log,
+    "align_features": features.align_features,
     "drift_psi": drift.drift_psi,
     "drift_ks": drift.drift_ks,
     "drift_js": drift.drift_js,
@@ -60,3 +64,16 @@ def test_job_matches_sql(spark, data_dir, name, scale):
     got = JOBS[name](spark, root)
     want = duck(root, SQL.load(name))
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("min_rows", [20, 300])
+def test_daily_drift_scores_days_over_a_lower_row_minimum(spark, data_dir, min_rows):
+    """The sample feeds have fewer than 500 rows a day, so the default
+    minimum scores no day; lower minimums exercise the daily scoring."""
+    root = f"{data_dir}/sf0.1"
+    got = drift.drift_over_time(spark, root, min_rows=min_rows)
+    text = SQL.load("drift_over_time")
+    assert "HAVING count(*) >= 500" in text
+    want = duck(root, text.replace("HAVING count(*) >= 500", f"HAVING count(*) >= {min_rows}"))
+    assert len(want) > 0
+    assert_same(got, want)
