@@ -103,3 +103,38 @@ def test_adwin_finds_a_step_and_chunks_agree(split):
 def test_adwin_quiet_on_stationary_stream():
     x = np.random.default_rng(5).normal(0.3, 0.05, 3000)
     assert DT.adwin(x)[0] == []
+
+
+def label_errors(root):
+    """Matched label rows of each model version in arrival order, read with
+    DuckDB through the label join's reference SQL."""
+    from tests.compare import duck
+    from tidewatch.plans import sql as SQL
+    j = duck(root, SQL.load("join_labels"))
+    return j.sort_values(["model_version_id", "received_at", "label_id"], kind="stable")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_hinkley_job_equals_recurrence_over_the_label_stream(spark, data_dir, scale):
+    from tidewatch.plans import concept
+    root = f"{data_dir}/{scale}"
+    want = set()
+    for v, g in label_errors(root).groupby("model_version_id"):
+        for i in ph_naive(g["error"].to_numpy(float)):
+            want.add((v, i + 1, g["label_id"].iloc[i]))
+    got = {(r["model_version_id"], r["n"], r["label_id"]) for r in concept.concept_page_hinkley(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ddm_job_equals_recurrence_over_the_label_stream(spark, data_dir, scale):
+    from tidewatch.plans import concept
+    root = f"{data_dir}/{scale}"
+    want = set()
+    for v, g in label_errors(root).groupby("model_version_id"):
+        x = g["is_error"].astype(bool).to_numpy().astype(float)
+        for i, level in ddm_naive(x):
+            want.add((v, i + 1, g["label_id"].iloc[i], level))
+    got = {(r["model_version_id"], r["n"], r["label_id"], r["level"]) for r in concept.concept_ddm(spark, root).collect()}
+    assert len(want) > 0
+    assert got == want
