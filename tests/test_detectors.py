@@ -138,3 +138,29 @@ def test_ddm_job_equals_recurrence_over_the_label_stream(spark, data_dir, scale)
     got = {(r["model_version_id"], r["n"], r["label_id"], r["level"]) for r in concept.concept_ddm(spark, root).collect()}
     assert len(want) > 0
     assert got == want
+
+
+def test_a_version_without_stored_state_is_processed_beside_continued_ones(spark):
+    """Version b first appears after version a already has stored state:
+    b's rows must still be scanned, from position 1."""
+    import datetime as dt
+    from tidewatch.operators import concept as CD
+    a, b = streams()
+    t0 = dt.datetime(2026, 3, 1)
+
+    def frame(version, flags, start):
+        return [(f"{version}-{i}", f"p-{version}-{i}", version, t0 + dt.timedelta(minutes=start + i),
+                 float(v), bool(v)) for i, v in enumerate(flags)]
+    schema = ("label_id string, prediction_row_id string, model_version_id string, received_at timestamp, "
+              "error double, is_error boolean")
+    first = spark.createDataFrame(frame("a", b[:1000], 0), schema)
+    second = spark.createDataFrame(frame("a", b[1000:], 1000) + frame("b", b, 0), schema)
+    pos1 = CD.positions(first)
+    al1, st1 = CD.detect(pos1, None, ("DDM",))
+    pos2 = CD.positions(second, offset=st1.select("model_version_id", "n"))
+    al2, _ = CD.detect(pos2, st1, ("DDM",))
+    got_b = {(r["n"], r["level"]) for r in al2.filter("model_version_id = 'b'").collect()}
+    want_b = {(i + 1, level) for i, level in ddm_naive(b)}
+    assert want_b and got_b == want_b
+    got_a = {(r["n"], r["level"]) for r in al1.unionByName(al2).filter("model_version_id = 'a'").collect()}
+    assert got_a == {(i + 1, level) for i, level in ddm_naive(b)}

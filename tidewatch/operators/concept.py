@@ -108,8 +108,12 @@ def detect(errors: DataFrame, state: DataFrame | None = None, detectors=DETECTOR
     is one distributed job over all versions."""
     spark = errors.sparkSession
     state = state if state is not None else empty_state(spark)
-    start = state.agg(F.min("n")).first()[0] or 0
-    errors = freeze(errors.withColumn("_chunk", F.floor((F.col("n") - 1 - F.lit(start)) / chunk_rows)))
+    # chunks count from each version's own stored position, so that a
+    # version seen for the first time starts in chunk 0 like the others
+    start = state.select("model_version_id", F.col("n").alias("_start"))
+    errors = freeze(errors.join(start, "model_version_id", "left")
+                    .withColumn("_chunk", F.floor((F.col("n") - 1 - F.coalesce("_start", F.lit(0))) / chunk_rows))
+                    .drop("_start"))
     last = errors.agg(F.max("_chunk")).first()[0]
     alarms = []
     chunks = range(int(last) + 1) if last is not None else range(1)
