@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import freeze
+
 from tidewatch.functions.columns import (DISTANCE_BANDS, PSI_BANDS, as_double,
                                          severity_by_p, severity_by_score)
 from tidewatch.functions.ranks import running_sums
@@ -43,15 +45,26 @@ def categorical_long(df: DataFrame, cols: list[str], ids: list[str] | None = Non
             .filter(F.col("value").isNotNull()))
 
 
+def _weight(long: DataFrame) -> F.Column:
+    """Rows a long-format row stands for: its ``cnt`` column when the input
+    is already counted per value, else 1."""
+    return F.col("cnt") if "cnt" in long.columns else F.lit(1)
+
+
+def _unweighted(long: DataFrame, what: str) -> None:
+    if "cnt" in long.columns:
+        raise ValueError(f"{what} needs one row per value, not counted input")
+
+
 def _pooled_counts(ref: DataFrame, cur: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (keys, distinct value) with reference and current counts."""
-    both = (ref.select(*keys, "value", F.lit(1).alias("_r"), F.lit(0).alias("_c"))
-            .unionByName(cur.select(*keys, "value", F.lit(0).alias("_r"), F.lit(1).alias("_c"))))
+    both = (ref.select(*keys, "value", _weight(ref).alias("_r"), F.lit(0).alias("_c"))
+            .unionByName(cur.select(*keys, "value", F.lit(0).alias("_r"), _weight(cur).alias("_c"))))
     return both.groupBy(*keys, "value").agg(F.sum("_r").alias("ref_n"), F.sum("_c").alias("cur_n"))
 
 
 def _totals(long: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return long.groupBy(*keys).agg(F.count("*").alias(name))
+    return long.groupBy(*keys).agg(F.sum(_weight(long)).alias(name))
 
 
 def _spine(ref: DataFrame, cur: DataFrame, keys: list[str], spine: DataFrame | None) -> DataFrame:
@@ -65,7 +78,7 @@ def _spine(ref: DataFrame, cur: DataFrame, keys: list[str], spine: DataFrame | N
 def value_counts(long: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """One row per (keys, distinct value) with its row count ``cnt``: the
     one aggregate every order statistic of a side is read from."""
-    return long.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("cnt"))
+    return long.groupBy(*keys, F.col(value).alias("value")).agg(F.sum(_weight(long)).alias("cnt"))
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], qs: list[float], value: str = "value",
@@ -132,9 +145,11 @@ def psi_bins(counts: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
                        lambda i: i.cast("double") * step + F.col("ref_min"))
     inner = F.when(F.size("edges") == 1, even).otherwise(
         F.slice("edges", 2, F.greatest(F.size("edges") - 2, F.lit(0))))
-    return (q.withColumn("inner", inner)
-            .withColumn("n_bins", F.size("inner") + 1)
-            .select(*keys, "n_ref", "inner", "n_bins"))
+    # one row per key group, stored once: every later use sees the same
+    # edges and the reference counts are not re-derived per branch
+    return freeze(q.withColumn("inner", inner)
+                  .withColumn("n_bins", F.size("inner") + 1)
+                  .select(*keys, "n_ref", "inner", "n_bins"))
 
 
 def _bin_of(value: str = "value") -> F.Column:
@@ -154,7 +169,8 @@ def psi_reference(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
               .groupBy(*keys, "bin").agg(F.sum("cnt").alias("ref_count")))
     spine = b.select(*keys, "inner", "n_bins", "n_ref",
                      F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)).alias("bin"))
-    return spine.join(binned, [*keys, "bin"], "left").fillna(0, ["ref_count"])
+    # at most (groups x bins) rows, stored once for every comparison
+    return freeze(spine.join(binned, [*keys, "bin"], "left").fillna(0, ["ref_count"]))
 
 
 def bin_counts(reference: DataFrame, cur: DataFrame, keys: list[str], cur_by: list[str] | None = None) -> DataFrame:
@@ -247,6 +263,8 @@ def wasserstein(ref: DataFrame, cur: DataFrame, keys: list[str],
     """Earth mover's distance between the empirical distributions, divided
     by the reference population standard deviation when that exceeds 1e-8.
     Returns ``(keys..., score, raw, n, m)``."""
+    _unweighted(ref, "wasserstein")
+    _unweighted(cur, "wasserstein")
     t = _cdf_table(ref, cur, keys, with_next=True)
     w = (t.withColumn("_w", F.abs(F.col("F_ref") - F.col("F_cur")) *
                       F.coalesce(F.col("next_value") - F.col("value"), F.lit(0.0)))
@@ -268,6 +286,8 @@ def jensen_shannon(ref: DataFrame, cur: DataFrame, keys: list[str], bins: int =
     """Jensen-Shannon divergence (natural logs) over ``bins`` equal-width
     bins of the pooled range, the last bin closed.  A constant column has
     one bin.  Returns ``(keys..., score, n, m)``."""
+    _unweighted(ref, "jensen_shannon")
+    _unweighted(cur, "jensen_shannon")
     pooled = _pooled_counts(ref, cur, keys)
     rng = pooled.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
                                     F.sum("ref_n").alias("n"), F.sum("cur_n").alias("m"))
@@ -320,6 +340,8 @@ def chi_square(ref: DataFrame, cur: DataFrame, keys: list[str], cur_by: list[str
     values (dof = k - 1, Yates' correction at dof 1, statistic 0 and p 1 at
     dof 0 or with an empty side).  Returns ``(cur_by..., keys..., score,
     p_value, dof)``."""
+    _unweighted(ref, "chi_square")
+    _unweighted(cur, "chi_square")
     cur_by = list(cur_by or [])
     g = cur_by + keys
     cells, rt, ct = _categorical_cells(ref, cur, keys, cur_by)
@@ -363,6 +385,8 @@ def total_variation(ref: DataFrame, cur: DataFrame, keys: list[str], cur_by: lis
                     spine: DataFrame | None = None) -> DataFrame:
     """Total variation distance 0.5 * sum |p - q| over the union of values.
     Returns ``(cur_by..., keys..., score)``."""
+    _unweighted(ref, "total_variation")
+    _unweighted(cur, "total_variation")
     cur_by = list(cur_by or [])
     g = cur_by + keys
     cells, rt, ct = _categorical_cells(ref, cur, keys, cur_by)

@@ -13,6 +13,7 @@ from tidewatch.functions.columns import as_double, severity_by_score, ts_lit, ut
 from tidewatch.operators import drift as D
 from tidewatch.plans import catalog as C
 from tidewatch.plans import predictions as P
+from tidewatch.session import freeze
 from tidewatch.sources.tables import read_table
 
 
@@ -239,11 +240,17 @@ def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
     live = P.live_log(spark, root).filter(F.col("p").isNotNull())
     a0, a1 = C.FIRST_WEEK
     b0, b1 = C.LAST_WEEK
-    ref = live.filter((F.col("created_at") >= ts_lit(a0)) & (F.col("created_at") < ts_lit(a1)))
-    cur = live.filter((F.col("created_at") >= ts_lit(b0)) & (F.col("created_at") < ts_lit(b1)))
+    t = F.col("created_at")
+    side = (F.when((t >= ts_lit(a0)) & (t < ts_lit(a1)), "ref")
+            .when((t >= ts_lit(b0)) & (t < ts_lit(b1)), "cur"))
+    # one pass over the de-duplicated log: rows per (version, week, probability),
+    # stored once and read by both tests
+    counted = freeze(live.select("model_version_id", side.alias("side"), F.col("p").alias("value"))
+                     .filter(F.col("side").isNotNull())
+                     .groupBy("model_version_id", "side", "value").agg(F.count("*").alias("cnt")))
     k = ["model_version_id", "feature"]
-    rl = ref.select("model_version_id", F.lit("p").alias("feature"), F.col("p").alias("value"))
-    cl = cur.select("model_version_id", F.lit("p").alias("feature"), F.col("p").alias("value"))
+    rl = counted.filter(F.col("side") == "ref").select("model_version_id", F.lit("p").alias("feature"), "value", "cnt")
+    cl = counted.filter(F.col("side") == "cur").select("model_version_id", F.lit("p").alias("feature"), "value", "cnt")
     both = rl.select(*k).distinct().join(cl.select(*k).distinct(), k)
     psi = D.drift_rows(D.psi(rl, cl, k, spine=both), "PSI", ["model_version_id"], threshold=0.1)
     ks = D.drift_rows(D.ks(rl, cl, k, spine=both), "KS", ["model_version_id"], alpha=0.05)
