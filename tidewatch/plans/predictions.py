@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import labels as L
 from tidewatch.plans import catalog as C
-from tidewatch.session import output_path
+from tidewatch.session import freeze, output_path
 from tidewatch.sources.sinks import append_new_rows
 from tidewatch.sources.tables import read_table
 
@@ -30,8 +30,23 @@ def latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, root: str) -> DataFrame:
-    """Live predictions with their latest label and a decision."""
-    return L.labelled_predictions(latest(spark, root))
+    """Live predictions with their latest label and a decision.
+
+    Stored once in the checkpoint folder: a narrow table (ids, version,
+    time, probability, decision, label) that metric jobs read several times
+    over, instead of re-running the log clean-up and the label join for
+    every metric."""
+    return freeze(L.labelled_predictions(latest(spark, root)))
+
+
+SERVED_COLUMNS = ["id", "prediction_id", "model_version_id", "model_name", "route", "p", "prediction",
+                  "latency_ms", "created_at"]
+
+
+def served_log(spark: SparkSession, root: str) -> DataFrame:
+    """The clean prediction log without its payloads, stored once for jobs
+    that read it several times (rollout gates and stages)."""
+    return freeze(clean_log(spark, root).select(*SERVED_COLUMNS))
 
 
 def prediction_log_compaction(spark: SparkSession, root: str) -> DataFrame:

@@ -37,22 +37,23 @@ def shadow_agreement(spark: SparkSession, root: str) -> DataFrame:
     return RO.shadow_agreement(RO.shadow_pairs(P.clean_log(spark, root)))
 
 
-def version_metrics(spark: SparkSession, root: str) -> DataFrame:
+def version_metrics(spark: SparkSession, root: str, log: DataFrame | None = None) -> DataFrame:
     """Gate metrics of every version: precision, recall, F1 and average
     precision on labelled predictions (4 places) and p95 latency over all
     its routes."""
     lab = P.labelled(spark, root)
     m = E.classification_metrics(lab, V).select(*V, "precision", "recall", "f1")
     ap = E.average_precision(lab, V, places=4).select(*V, "average_precision")
-    lat = RO.p95(P.clean_log(spark, root), V, "latency_ms").select(*V, F.round("p95", 2).alias("p95_latency_ms"))
-    allv = P.clean_log(spark, root).select(*V).distinct()
+    log = log if log is not None else P.served_log(spark, root)
+    lat = RO.p95(log, V, "latency_ms").select(*V, F.round("p95", 2).alias("p95_latency_ms"))
+    allv = log.select(*V).distinct()
     return allv.join(m, V, "left").join(ap, V, "left").join(lat, V, "left")
 
 
-def candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
+def candidate_pairs(spark: SparkSession, root: str, log: DataFrame | None = None) -> DataFrame:
     """Each version with canary or shadow traffic and the version of the
     same model with the most production rows (ties to the smaller id)."""
-    log = P.clean_log(spark, root)
+    log = log if log is not None else P.served_log(spark, root)
     cand = log.filter(F.col("route").isin(C.CANDIDATE_ROUTES)).select(
         F.col("model_version_id").alias("candidate_version_id"), "model_name").distinct()
     prod = (log.filter(F.col("route") == "production").groupBy("model_name", "model_version_id")
@@ -66,15 +67,19 @@ def candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Gate verdict of every candidate version against production."""
-    return RO.quality_gate(version_metrics(spark, root), candidate_pairs(spark, root))
+    return gate_of(spark, root, P.served_log(spark, root))
 
 
-def stage_metrics(spark: SparkSession, root: str) -> DataFrame:
+def gate_of(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
+    return RO.quality_gate(version_metrics(spark, root, log), candidate_pairs(spark, root, log))
+
+
+def stage_metrics(spark: SparkSession, root: str, log: DataFrame | None = None) -> DataFrame:
     """Per candidate and rollout stage: rows, shadow disagreement, p95
     latency, live average precision and error rate.  A canary stage at
     p percent holds the candidate's canary requests routed to it at p
     percent (stable bucket below p)."""
-    log = P.clean_log(spark, root)
+    log = log if log is not None else P.served_log(spark, root)
     stages = [(s, p) for s, p in RO.STAGES if p is not None]
     arr = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(p).alias("pct")) for s, p in stages])
     canary = (log.filter(F.col("route") == "canary")
@@ -107,8 +112,9 @@ def stage_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def rollout_verdict(spark: SparkSession, root: str) -> DataFrame:
     """Last stage reached, status and first breach of every candidate."""
-    gate = quality_gate(spark, root)
-    checked = RO.stage_checks(stage_metrics(spark, root))
+    log = P.served_log(spark, root)
+    gate = gate_of(spark, root, log)
+    checked = RO.stage_checks(stage_metrics(spark, root, log))
     return RO.rollout_verdict(gate, checked)
 
 
