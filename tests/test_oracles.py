@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewatch.plans import data, drift, evaluation, features, operations, predictions, rollout
+from tidewatch.plans import data, drift, evaluation, features, operations, predictions, rollout, rootcause
 from tidewatch.plans import sql as SQL
 
 JOBS = {
@@ -47,6 +47,7 @@ JOBS = {
     "request_metrics": operations.request_metrics,
     "activity_counts": operations.activity_counts,
     "shadow_pairs": rollout.shadow_pairs,
+    "segment_degradation": rootcause.segment_degradation,
     "arm_summary": rollout.arm_summary,
     "evaluate_alerts": operations.evaluate_alerts,
 }
