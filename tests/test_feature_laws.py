@@ -75,3 +75,23 @@ def test_class_weights_are_exact(spark, data_dir, scale):
         assert r["n"] == n[r["is_fraud"]]
         assert abs(r["balanced_weight"] - total / (2 * n[r["is_fraud"]])) < 1e-12
         assert r["pos_weight"] == round(n[0] / n[1], 2)
+
+
+def test_traffic_split_is_stable_and_monotone_in_percent(spark, data_dir):
+    from tidewatch.plans import rollout
+    root = f"{data_dir}/sf0.01"
+    arms = {}
+    for pct in (0, 10, 50, 100):
+        rows = rollout.traffic_split(spark, root, percent=pct).collect()
+        assert len(rows) == len({r["prediction_id"] for r in rows})
+        assert all(0 <= r["bucket"] <= 99 for r in rows)
+        arms[pct] = {r["prediction_id"]: r["arm"] for r in rows}
+    assert set(arms[0].values()) == {"production"}
+    assert set(arms[100].values()) == {"candidate"}
+    cand = {p: {k for k, a in arms[p].items() if a == "candidate"} for p in arms}
+    assert cand[0] <= cand[10] <= cand[50] <= cand[100]
+    again = {r["prediction_id"]: r["bucket"] for r in rollout.traffic_split(spark, root, percent=10).collect()}
+    first = {r["prediction_id"]: r["bucket"] for r in rollout.traffic_split(spark, root, percent=10).collect()}
+    assert again == first
+    off = rollout.traffic_split(spark, root, mode="disabled", percent=50).collect()
+    assert {r["arm"] for r in off} == {"production"}
