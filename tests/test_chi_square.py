@@ -86,3 +86,26 @@ def test_chi_square_matches_independent_computation(spark, data_dir, scale):
         assert got[col]["score"] == pytest.approx(round(stat, 6), abs=2e-6)
         assert got[col]["p_value"] == pytest.approx(round(p, 6), abs=2e-6)
         assert got[col]["is_drifted"] == (p < 0.05)
+
+
+RANK = {"NONE": 0, "LOW": 1, "MEDIUM": 2, "HIGH": 3, "CRITICAL": 4}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_drift_report_rolls_up_feature_drift(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    rows = drift.feature_drift(spark, root).collect()
+    drifted = sorted(r["feature"] for r in rows if r["is_drifted"])
+    share = len(drifted) / len(rows)
+    band = ("CRITICAL" if share >= 0.5 else "HIGH" if share >= 0.3 else "MEDIUM" if share >= 0.15
+            else "LOW" if share > 0 else "NONE")
+    worst = max((r["severity"] for r in rows), key=RANK.get)
+    overall = max([worst, band], key=RANK.get)
+    rep = drift.drift_report(spark, root).collect()
+    assert len(rep) == 1
+    r = rep[0]
+    assert r["features"] == len(rows) and r["drifted"] == len(drifted)
+    assert r["drift_share"] == pytest.approx(share, abs=1e-4)
+    assert r["overall_severity"] == overall
+    assert r["actionable"] == (overall in ("HIGH", "CRITICAL"))
+    assert list(r["drifted_features"]) == drifted
