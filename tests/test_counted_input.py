@@ -20,7 +20,7 @@ def counted(df):
     return df.groupBy("feature", "value").agg(F.count("*").alias("cnt"))
 
 
-@pytest.mark.parametrize("method", ["psi", "ks"])
+@pytest.mark.parametrize("method", ["psi", "ks", "jensen_shannon", "wasserstein"])
 def test_counted_sides_match_row_sides(spark, method):
     ref, cur = sides(spark)
     fn = getattr(D, method)
@@ -36,4 +36,12 @@ def test_counted_sides_match_row_sides(spark, method):
 def test_counted_input_is_refused_where_rows_are_needed(spark):
     ref, cur = sides(spark)
     with pytest.raises(ValueError):
-        D.wasserstein(counted(ref), counted(cur), ["feature"])
+        D.chi_square(counted(ref), counted(cur), ["feature"])
+
+
+@pytest.mark.parametrize("method", ["psi", "ks", "jensen_shannon", "wasserstein"])
+def test_a_group_empty_on_one_side_scores_zero(spark, method):
+    ref, cur = sides(spark)
+    spine = D.feature_spine(spark, ["a", "b", "c"])
+    r = {x["feature"]: x for x in getattr(D, method)(ref, cur, ["feature"], spine=spine).collect()}
+    assert r["c"]["score"] == 0.0

@@ -262,14 +262,21 @@ def wasserstein(ref: DataFrame, cur: DataFrame, keys: list[str],
                 spine: DataFrame | None = None) -> DataFrame:
     """Earth mover's distance between the empirical distributions, divided
     by the reference population standard deviation when that exceeds 1e-8.
+    Either side may be counted (a ``cnt`` column per distinct value).
     Returns ``(keys..., score, raw, n, m)``."""
-    _unweighted(ref, "wasserstein")
-    _unweighted(cur, "wasserstein")
     t = _cdf_table(ref, cur, keys, with_next=True)
     w = (t.withColumn("_w", F.abs(F.col("F_ref") - F.col("F_cur")) *
                       F.coalesce(F.col("next_value") - F.col("value"), F.lit(0.0)))
          .groupBy(*keys).agg(F.sum("_w").alias("raw")))
-    sd = ref.groupBy(*keys).agg(F.stddev_pop("value").alias("_sd"), F.count("*").alias("n"))
+    if "cnt" in ref.columns:
+        # counted input: population deviation in two passes over the counts
+        mu = ref.groupBy(*keys).agg((F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("_mu"),
+                                    F.sum("cnt").alias("n"))
+        sd = (ref.join(mu, keys).groupBy(*keys)
+              .agg(F.sqrt(F.sum(F.col("cnt") * (F.col("value") - F.col("_mu")) ** 2) / F.first("n")).alias("_sd"),
+                   F.first("n").alias("n")))
+    else:
+        sd = ref.groupBy(*keys).agg(F.stddev_pop("value").alias("_sd"), F.count("*").alias("n"))
     m = _totals(cur, keys, "m")
     out = _spine(ref, cur, keys, spine).join(sd, keys, "left").join(m, keys, "left").join(w, keys, "left")
     empty = (F.coalesce("n", F.lit(0)) == 0) | (F.coalesce("m", F.lit(0)) == 0)
@@ -286,8 +293,6 @@ def jensen_shannon(ref: DataFrame, cur: DataFrame, keys: list[str], bins: int =
     """Jensen-Shannon divergence (natural logs) over ``bins`` equal-width
     bins of the pooled range, the last bin closed.  A constant column has
     one bin.  Returns ``(keys..., score, n, m)``."""
-    _unweighted(ref, "jensen_shannon")
-    _unweighted(cur, "jensen_shannon")
     pooled = _pooled_counts(ref, cur, keys)
     rng = pooled.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
                                     F.sum("ref_n").alias("n"), F.sum("cur_n").alias("m"))
@@ -299,8 +304,8 @@ def jensen_shannon(ref: DataFrame, cur: DataFrame, keys: list[str], bins: int =
     binned = (pooled.join(rng.select(*keys, "inner", "n", "m"), keys)
               .withColumn("bin", _bin_of())
               .groupBy(*keys, "bin")
-              .agg((F.sum("ref_n") / F.first("n")).alias("p"),
-                   (F.sum("cur_n") / F.first("m")).alias("q")))
+              .agg(F.try_divide(F.sum("ref_n"), F.first("n")).alias("p"),
+                   F.try_divide(F.sum("cur_n"), F.first("m")).alias("q")))
     mid = (F.col("p") + F.col("q")) / 2
     kl_p = F.when(F.col("p") > 0, F.col("p") * F.log(F.col("p") / mid)).otherwise(0.0)
     kl_q = F.when(F.col("q") > 0, F.col("q") * F.log(F.col("q") / mid)).otherwise(0.0)

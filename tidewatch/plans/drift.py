@@ -163,16 +163,24 @@ def drift_report(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """All numeric scores, both means and the missing count per feature."""
-    ref, cur = numeric_sides(spark, root)
+    rows_ref, rows_cur = numeric_sides(spark, root)
     spine = D.feature_spine(spark, C.NUMERIC)
     k = ["feature"]
+    # one pass over the feed: rows per (side, feature, value), stored once and
+    # read by all four tests and the means
+    counted = freeze(rows_ref.withColumn("side", F.lit("ref"))
+                     .unionByName(rows_cur.withColumn("side", F.lit("cur")))
+                     .groupBy("side", "feature", "value").agg(F.count("*").alias("cnt")))
+    ref = counted.filter(F.col("side") == "ref").drop("side")
+    cur = counted.filter(F.col("side") == "cur").drop("side")
     psi = D.psi(ref, cur, k, spine=spine).select("feature", F.round("score", 6).alias("psi"))
     ks = D.ks(ref, cur, k, spine=spine).select("feature", F.round("score", 6).alias("ks"),
                                                F.round("p_value", 6).alias("ks_p"))
     js = D.jensen_shannon(ref, cur, k, spine=spine).select("feature", F.round("score", 6).alias("js"))
     ws = D.wasserstein(ref, cur, k, spine=spine).select("feature", F.round("score", 6).alias("wasserstein"))
-    means = (ref.groupBy("feature").agg(F.avg("value").alias("ref_mean"))
-             .join(cur.groupBy("feature").agg(F.avg("value").alias("cur_mean")), "feature", "full"))
+    mean = F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")
+    means = (ref.groupBy("feature").agg(mean.alias("ref_mean"))
+             .join(cur.groupBy("feature").agg(mean.alias("cur_mean")), "feature", "full"))
     t = read_table(spark, root, "txn_records")
     missing = (t.select(*[as_double(c).alias(c) for c in C.NUMERIC])
                .select(*[F.count_if(F.col(c).isNull()).alias(c) for c in C.NUMERIC])

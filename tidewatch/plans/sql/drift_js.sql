@@ -28,7 +28,8 @@ rng AS (
 ),
 binned AS (
   SELECT l.feature, l.is_ref,
-         CASE WHEN g.hi = g.lo THEN 0 ELSE least(19, CAST(floor((l.x - g.lo) / ((g.hi - g.lo) / 20.0)) AS BIGINT)) END AS bin
+         CASE WHEN g.hi = g.lo THEN 0
+              ELSE len(list_filter([g.lo + i * ((g.hi - g.lo) / 20.0) FOR i IN range(1, 20)], lambda e: e <= l.x)) END AS bin
   FROM long l JOIN rng g USING (feature)
 ),
 tot AS (
