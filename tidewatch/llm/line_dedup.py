@@ -93,17 +93,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     as one empty line; a document may lose all of its lines and keep an empty
     text; repeated rows of one id keep the same lines."""
     lost = repeated_lines(docs.select("doc_id", "text"), min_chars, batches, fanout)
-    lines = F.split("text", "\n")
-    h = F.transform(lines, lambda x: F.xxhash64(line_key(x)))
-    stay = F.filter(F.arrays_zip(lines.alias("line"), h.alias("h")), lambda x: ~F.array_contains("dropped", x["h"]) | (F.char_length(line_key(x["line"])) < min_chars))
-    names = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    out = (docs.join(lost, F.coalesce(docs.doc_id, F.lit(LAST)) == lost.lost_doc, "left")
-           .withColumn("_stay", F.when(F.col("dropped").isNotNull(), F.transform(stay, lambda x: x["line"])))
-           .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(1)).cast("long")))
-    out = out.withColumn("n_lines", F.when(F.col("text").isNull(), 1).otherwise(F.col("n_lines")).cast("long"))
-    text = F.when(F.col("_stay").isNull(), F.col("text")).otherwise(F.array_join("_stay", "\n"))
-    return out.select(*names, text.alias("text"), "n_lines",
-                      F.when(F.col("_stay").isNull(), 0).otherwise(F.col("n_lines") - F.size("_stay")).cast("long").alias("n_dropped")).select(*docs.columns, *[c for c in ("n_lines", "n_dropped") if c not in docs.columns])
+    rest = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    rows = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text", F.struct(*rest).alias("rest")).join(lost, F.col("doc") == F.col("lost_doc"), "left")
+    stay = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("dropped", F.xxhash64(line_key(x))) | (F.char_length(line_key(x)) < min_chars))
+    rows = rows.select("rest", "text", F.when(F.col("dropped").isNotNull(), stay).alias("stay"),
+                       F.when(F.col("text").isNull(), 1).otherwise(F.size(F.split("text", "\n"))).cast("long").alias("n_lines"))
+    return rows.select("rest.*", F.when(F.col("stay").isNull(), F.col("text")).otherwise(F.array_join("stay", "\n")).alias("text"), "n_lines",
+                       F.when(F.col("stay").isNull(), 0).otherwise(F.col("n_lines") - F.size("stay")).cast("long").alias("n_dropped"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -194,6 +194,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row for each group of near-duplicates, the smallest id.
+    Rows without an id stay."""
+    kept = near_duplicates(docs, width, percent).where("component_id = doc_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate documents: three-word shingles, 90 per cent in common."""
     return near_duplicates(documents(spark, root), width=3, percent=90)
