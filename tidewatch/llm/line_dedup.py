@@ -50,8 +50,10 @@ class Runs:
 
 def batch_edges(docs: DataFrame, batches: int) -> list[int]:
     """Ids that cut the documents into about equal batches."""
-    cuts = docs.select("doc_id").where("doc_id is not null").approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
-    return sorted({int(c) for c in cuts})
+    if batches < 2:
+        return []
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0]
+    return sorted(set(cuts or []))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout: int = 3) -> DataFrame:
