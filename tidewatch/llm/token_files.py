@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.columns import bounded_broadcast
 from tidewatch.llm.encoding import BARE_WORDS, encode, tokenizer_path
 from tidewatch.llm.storage import documents, scratch_path
 
@@ -129,6 +130,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier.orderBy("part")), F.lit(0))).select("part", "before")
     begins = (files.select("part", "seq", F.coalesce(F.sum("n_tokens").over(earlier.partitionBy("part").orderBy("seq")), F.lit(0)).alias("at"))
               .join(parts, "part").select("part", "seq", (F.col("at") + F.col("before")).alias("at")))
+    begins = bounded_broadcast(begins, 1_000_000)  # a row for each segment; the ids then stay where they are
     return docs.join(begins, ["part", "seq"]).select("doc_id", (F.col("at") + F.col("inside")).alias("start"), "n_tokens", "ids")
 
 
