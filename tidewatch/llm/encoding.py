@@ -14,11 +14,14 @@ from functools import lru_cache
 
 # White space as Unicode defines it; Python's own class has four more characters.
 SPACE = r"\t-\r \x85\xa0  -     　"
-# A word with the one blank before it, or blanks that belong to no word.
-SPACED_WORDS = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# A word of plain letters is looked up without the stop or comma that ends it.
+PLAIN = f"[{LETTERS}]+(?=[.,]?(?:[{SPACE}]|$))"
+# Words with the one blank before them, or blanks that belong to no word.
+SPACED_WORDS = f" ?{PLAIN}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 # Words alone, for tokenizers that drop white space.
-BARE_WORDS = f"[^{SPACE}]+"
-MEMO_BYTES = 250_000_000
+BARE_WORDS = f"{PLAIN}|[^{SPACE}]+"
+MEMO_BYTES = 400_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,21 +30,27 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordIds(dict):
-    """A word's ids as little-endian unsigned 32-bit integers, encoded at first use."""
+    """A word's ids as little-endian unsigned 32-bit integers, encoded at first use.
+
+    Once half of ``MEMO_BYTES`` is full, the words become the older half, from
+    which those that occur again return; the rest is forgotten at the next turn."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-        self.room = MEMO_BYTES
+        self.older: dict[str, bytes] = {}
+        self.room = MEMO_BYTES // 2
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        ids = self.older.pop(word, None)
+        if ids is None:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self.room -= 200 + 2 * len(word) + len(ids)
         if self.room < 0:
+            self.older, self.room = dict(self), MEMO_BYTES // 2
             self.clear()
-            self.room = MEMO_BYTES
         self[word] = ids
         return ids
 
@@ -54,6 +63,6 @@ def word_ids(path: str) -> WordIds:
 
 def encode(texts: list[str | None], path: str, words: str) -> Iterator[bytes]:
     """The ids of each text; none for null."""
-    split, ids = re.compile(words).finditer, word_ids(path)
+    split, ids = re.compile(words).findall, word_ids(path).__getitem__
     for text in texts:
-        yield b"".join([ids[m[0]] for m in split(text or "")])
+        yield b"".join(map(ids, split(text or "")))
