@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.columns import bounded_broadcast
+from tidewatch.llm.storage import stored
+
 ROWS_PER_BUCKET = 50_000
 
 
@@ -22,6 +25,8 @@ def numbered(df: DataFrame, group: list[str], order: list[Column], spread: Colum
     first = (df.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)))
              .select(*[F.col(c).alias(f"_{c}_key") for c in [*group, "_bucket"]], "_first"))
+    # a row for each bucket; the numbered rows, which may hold whole texts, are then shuffled once
+    first = bounded_broadcast(stored(first, "buckets"), 1_000_000)
     within = Window.partitionBy(*group, "_bucket").orderBy(*order)
     on = [F.col(c).eqNullSafe(F.col(f"_{c}_key")) for c in [*group, "_bucket"]]
     return (df.withColumn("_at", F.row_number().over(within) - 1).join(first, on)
