@@ -60,7 +60,8 @@ def open_incidents(spark: SparkSession, root: str, report: DataFrame, steps: lis
                    rca: DataFrame | None = None) -> DataFrame:
     """An OPEN incident per actionable daily report, CRITICAL when the
     report is, else HIGH, with one timeline event per step.  ``rca``
-    (day, rca_result json) is stored on the incident when given."""
+    (day, rca_result json) is stored in ``incident_root_causes`` under the
+    incident's id, whichever job opened the incident."""
     act = report.filter("actionable")
     inc = act.select(
         _event_id("incident", F.col("day").cast("string")).alias("incident_id"), "day",
@@ -68,10 +69,6 @@ def open_incidents(spark: SparkSession, root: str, report: DataFrame, steps: lis
         F.lit("OPEN").alias("status"),
         F.concat(F.lit("Data drift detected: "), F.array_join("drifted_features", ", ")).alias("title"),
         "drifted_features", F.lit(len(steps)).cast("int").alias("n_events"))
-    if rca is not None:
-        inc = inc.join(rca, "day", "left")
-    else:
-        inc = inc.withColumn("rca_result", F.lit(None).cast("string"))
     opened = F.timestamp_seconds(F.unix_timestamp(F.col("day").cast("timestamp")) + 86_399)
     timeline = inc.select(
         "incident_id", F.posexplode(F.array(*[F.lit(s) for s in steps])).alias("step", "event_type"),
@@ -80,6 +77,9 @@ def open_incidents(spark: SparkSession, root: str, report: DataFrame, steps: lis
                                "incident_id", "event_type", "step", "created_at")
     append_new_rows(timeline, output_path(spark, root, "tables", "incident_events"), key=["id"])
     append_new_rows(inc, output_path(spark, root, "tables", "incidents"), key=["incident_id"])
+    if rca is not None:
+        append_new_rows(inc.join(rca, "day").select("incident_id", "rca_result"),
+                        output_path(spark, root, "tables", "incident_root_causes"), key=["incident_id"])
     return inc
 
 
