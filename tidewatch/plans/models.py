@@ -17,7 +17,7 @@ from tidewatch.plans import catalog as C
 from tidewatch.plans import data as PDATA
 from tidewatch.plans import features as PF
 from tidewatch.session import output_path, run_id
-from tidewatch.sources.sinks import append_new_rows, replace_table
+from tidewatch.sources.sinks import append_new_rows, replace_table, table_exists
 
 SEED = 42
 KEEP = ["txn_id", "split", "label"]
@@ -143,12 +143,7 @@ def tune_model(spark: SparkSession, root: str, trials: int = 3) -> DataFrame:
 
 def logistic_model(spark: SparkSession, root: str) -> PipelineModel:
     """The saved logistic model, trained first when absent."""
-    path = output_path(spark, root, "models", "logistic_regression")
-    try:
-        return PipelineModel.load(path)
-    except Exception:  # not trained yet
-        train_logistic(spark, root)
-        return PipelineModel.load(path)
+    return saved_model(spark, root, "logistic_regression")
 
 
 def score_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -209,11 +204,9 @@ def retrain_candidate(spark: SparkSession, root: str, trials: int = 3) -> DataFr
 def saved_model(spark: SparkSession, root: str, name: str) -> PipelineModel:
     """A saved model by name, trained first when absent."""
     path = output_path(spark, root, "models", name)
-    try:
-        return PipelineModel.load(path)
-    except Exception:  # not trained yet
+    if not table_exists(spark, f"{path}/metadata", "text"):
         {"logistic_regression": train_logistic, "random_forest": train_forest}[name](spark, root)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 PRODUCTION_MODEL = "logistic_regression"

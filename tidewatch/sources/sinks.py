@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.utils import AnalysisException
 
 
-def table_exists(spark, path: str) -> bool:
+def table_exists(spark, path: str, fmt: str = "parquet") -> bool:
+    """Whether ``path`` holds data; other read errors are raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.format(fmt).load(path).limit(0).collect()
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def read_stored(spark, path: str, like: DataFrame) -> DataFrame:
