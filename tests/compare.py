@@ -19,6 +19,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         p = os.path.join(root, f"{t}.parquet")
         if os.path.exists(p):
+            p = f"{p}/*.parquet" if os.path.isdir(p) else p
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
     return con.execute(sql).fetchdf()
 

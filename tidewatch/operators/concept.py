@@ -20,6 +20,7 @@ job stores between runs and a stream keeps between micro-batches.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -103,7 +104,8 @@ def empty_state(spark) -> DataFrame:
 def detect(errors: DataFrame, state: DataFrame | None = None, detectors=DETECTORS,
            chunk_rows: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
     """Alarms over streams with positions ``n`` (see ``positions``), chunk
-    by chunk with state carried in between.  Returns (alarms, final state).
+    by chunk with state carried in between.  Returns the alarms and each
+    version's state after every chunk (the greatest ``n`` is the last).
     The loop runs once per chunk of the longest version stream; each step
     is one distributed job over all versions."""
     spark = errors.sparkSession
@@ -115,16 +117,14 @@ def detect(errors: DataFrame, state: DataFrame | None = None, detectors=DETECTOR
                     .withColumn("_chunk", F.floor((F.col("n") - 1 - F.coalesce("_start", F.lit(0))) / chunk_rows))
                     .drop("_start"))
     last = errors.agg(F.max("_chunk")).first()[0]
-    alarms = []
+    alarms, states = [], []
     chunks = range(int(last) + 1) if last is not None else range(1)
     for c in chunks:
         res = freeze(detect_chunk(errors.filter(F.col("_chunk") == c), state, detectors))
         alarms.append(res.filter(F.col("detector") != STATE_ROW).drop("state"))
         state = res.filter(F.col("detector") == STATE_ROW).select("model_version_id", "n", "state")
-    out = alarms[0]
-    for a in alarms[1:]:
-        out = out.unionByName(a)
-    return out, state
+        states.append(state)
+    return reduce(DataFrame.unionByName, alarms), reduce(DataFrame.unionByName, states)
 
 
 EVENT_FEATURE = "concept_drift_error_stream"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.session import freeze
 
-from tidewatch.functions.columns import (DISTANCE_BANDS, PSI_BANDS, as_double,
+from tidewatch.functions.columns import (DISTANCE_BANDS, PSI_BANDS, as_double, bounded_broadcast,
                                          severity_by_p, severity_by_score)
 from tidewatch.functions.ranks import running_sums
 from tidewatch.functions.stats import chi2_sf, ks_pvalue
@@ -173,16 +173,18 @@ def psi_reference(ref: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
     return freeze(spine.join(binned, [*keys, "bin"], "left").fillna(0, ["ref_count"]))
 
 
+MAX_EDGE_GROUPS = 100_000
+
+
 def bin_counts(reference: DataFrame, cur: DataFrame, keys: list[str], cur_by: list[str] | None = None) -> DataFrame:
     """Current rows counted per reference bin: ``(cur_by..., keys..., bin,
-    cur_count)``.  Distinct values are binned once, so the array scan runs
-    per value, not per row."""
+    cur_count)``.  Rows are binned where they are read, so the shuffle holds
+    one count per bin, not the values."""
     g = list(cur_by or []) + keys
-    ref_inner = reference.select(*keys, "inner").dropDuplicates(keys)
-    cur_counts = value_counts(cur, g)
-    return (cur_counts.join(ref_inner, keys)
+    edges = bounded_broadcast(reference.select(*keys, "inner").dropDuplicates(keys), MAX_EDGE_GROUPS)
+    return (cur.join(edges, keys)
             .withColumn("bin", _bin_of())
-            .groupBy(*g, "bin").agg(F.sum("cnt").alias("cur_count")))
+            .groupBy(*g, "bin").agg(F.sum(_weight(cur)).alias("cur_count")))
 
 
 def psi_from_bins(reference: DataFrame, cur_bins: DataFrame, n_cur: DataFrame, keys: list[str],

@@ -25,7 +25,7 @@ def clean_predictions(raw: DataFrame, versions: DataFrame | None = None) -> Data
     ``prediction`` is the logged decision, else ``p >= 0.5``.  Two more
     columns, ``label_p`` and ``label_prediction``, follow the rule used when
     labels are matched: a present output payload defaults to 0.5 and 0, an
-    absent or empty one falls back to the confidence score.
+    absent or empty one falls back to the confidence score, then to 0.5 and 0.
     """
     out = F.from_json("output_prediction", OUTPUT_SCHEMA)
     empty = json_is_empty("output_prediction")
@@ -35,9 +35,10 @@ def clean_predictions(raw: DataFrame, versions: DataFrame | None = None) -> Data
     p = F.coalesce(F.col("_out.fraud_probability"), F.col("confidence_score"))
     pred = (F.when(F.col("_out.prediction").isNotNull(), F.col("_out.prediction").cast("int"))
             .when(p.isNotNull(), (p >= 0.5).cast("int")))
-    label_p = F.when(F.col("_empty"), F.col("confidence_score")).otherwise(
+    label_p = F.when(F.col("_empty"), F.coalesce("confidence_score", F.lit(0.5))).otherwise(
         F.coalesce(F.col("_out.fraud_probability"), F.lit(0.5)))
-    label_pred = F.when(F.col("_empty"), (F.col("confidence_score") >= 0.5).cast("int")).otherwise(
+    by_score = F.coalesce((F.col("confidence_score") >= 0.5).cast("int"), F.lit(0))
+    label_pred = F.when(F.col("_empty"), by_score).otherwise(
         F.coalesce(F.col("_out.prediction").cast("int"), F.lit(0)))
     df = (df.withColumn("p", p).withColumn("prediction", pred)
           .withColumn("label_p", label_p).withColumn("label_prediction", label_pred)

@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatch.operators import concept as CD
+from tidewatch.operators import error_log as EL
 from tidewatch.operators import labels as L
-
 from tidewatch.plans import predictions as P
-from tidewatch.session import freeze, output_path
-from tidewatch.sources.sinks import append_new_rows, table_exists
+from tidewatch.session import output_path
+from tidewatch.sources.sinks import append_new_rows
 from tidewatch.sources.tables import read_table
 
-ERROR_COLUMNS = ["label_id", "prediction_row_id", "model_version_id", "received_at", "error", "is_error"]
-
 
 def error_stream(spark: SparkSession, root: str) -> DataFrame:
     """Label errors of live predictions with their stream positions."""
-    return CD.positions(P.joined_labels(spark, root).select(*ERROR_COLUMNS))
+    return CD.positions(P.joined_labels(spark, root).select(*EL.ERROR_COLUMNS))
 
 
 def _alarms(spark, root, detectors):
@@ -56,37 +53,18 @@ def concept_events(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_job_step(spark: SparkSession, root: str, labels: DataFrame) -> DataFrame:
     """One run of the daily concept-drift job over the labels received so
-    far: new label errors are appended to the error table with positions
-    after the stored ones, the detectors continue from the stored state,
-    events are appended, then the new state.  Events and errors are keyed,
-    so a run repeated after a stop appends nothing twice.  Returns every
-    stored event."""
-    err_path = output_path(spark, root, "tables", "concept_errors")
-    state_path = output_path(spark, root, "tables", "concept_state")
-    ev_path = output_path(spark, root, "tables", "concept_events")
-    live = P.live_log(spark, root)
-    errors = L.join_labels(live, labels).select(*ERROR_COLUMNS)
-    state = None
-    if table_exists(spark, state_path):
-        stored = spark.read.parquet(state_path)
-        state = (stored.groupBy("model_version_id")
-                 .agg(F.max_by(F.struct("n", "state"), "n").alias("_s"))
-                 .select("model_version_id", "_s.n", "_s.state"))
-    if table_exists(spark, err_path):
-        done = spark.read.parquet(err_path).select("label_id", "prediction_row_id")
-        errors = errors.join(done, ["label_id", "prediction_row_id"], "left_anti")
-    # materialised before the append, which changes what the anti-join sees
-    new = freeze(CD.positions(errors, offset=state.select("model_version_id", "n") if state is not None else None))
-    append_new_rows(new, err_path, key=["label_id", "prediction_row_id"])
-    alarms, final = CD.detect(new, state, ("PageHinkley", "DDM"))
-    append_new_rows(CD.events(alarms), ev_path, key=["model_version_id", "label_id", "detector"])
-    append_new_rows(final, state_path, key=["model_version_id", "n"])
-    return spark.read.parquet(ev_path)
+    far.  New label errors join the stored error log, the detectors take
+    them in order of arrival time (see ``operators.error_log``), and events
+    raised for the first time are appended to the table of events.  Returns
+    the events that stand; one that a late label has overtaken stays in the
+    table but is not returned."""
+    folder = output_path(spark, root, "tables", "concept")
+    EL.advance(spark, folder, L.join_labels(P.live_log(spark, root), labels))
+    events = CD.events(EL.standing_alarms(spark, folder))
+    append_new_rows(events, f"{folder}/events", key=events.columns)
+    return events
 
 
 def concept_drift_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily concept-drift job run over every label received."""
     return drift_job_step(spark, root, read_table(spark, root, "label_feedback"))
-
-
-

@@ -3,10 +3,10 @@ WITH p AS (SELECT DISTINCT ON (id) * FROM predictions),
 live AS (
   SELECT id, prediction_id, model_version_id,
          CASE WHEN output_prediction IS NULL OR trim(output_prediction) = ''
-                   OR json_keys(output_prediction::JSON) = [] THEN confidence_score
+                   OR json_keys(output_prediction::JSON) = [] THEN coalesce(confidence_score, 0.5)
               ELSE coalesce(json_extract_string(output_prediction, '$.fraud_probability')::DOUBLE, 0.5) END AS lp,
          CASE WHEN output_prediction IS NULL OR trim(output_prediction) = ''
-                   OR json_keys(output_prediction::JSON) = [] THEN (confidence_score >= 0.5)::INT
+                   OR json_keys(output_prediction::JSON) = [] THEN coalesce((confidence_score >= 0.5)::INT, 0)
               ELSE coalesce(json_extract_string(output_prediction, '$.prediction')::INT, 0) END AS pred
   FROM p WHERE route IN ('production', 'canary')),
 lab AS (SELECT DISTINCT ON (id) * FROM label_feedback),
