@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import hash_bucket
+from tidewatch.functions.columns import bounded_broadcast, hash_bucket
 from tidewatch.operators.drift import exact_quantiles
 
 ROUTE_SALT = "route"
@@ -117,11 +117,36 @@ def quality_gate(metrics: DataFrame, pairs_of: DataFrame, tolerance=None, floor=
 # ------------------------------------------------------------- rollout verdict
 
 
-STAGES = [("shadow", None), ("canary_10", 10), ("canary_25", 25), ("canary_50", 50)]
+STAGES = ["shadow", "canary_10", "canary_25", "canary_50"]
 ROLLBACK = {"max_disagreement": 0.25, "min_shadow_rows": 3, "max_p95_ms": 50.0,
             "min_average_precision": 0.50, "max_error_rate": 0.05}
 
 
+MAX_ROLLOUTS = 100_000
+
+
+def stage_periods(stages: DataFrame, deployments: DataFrame) -> DataFrame:
+    """One row per version with its rollout stages in order of their start."""
+    named = stages.join(deployments.select(F.col("id").alias("deployment_id"), "model_version_id"), "deployment_id")
+    return named.groupBy("model_version_id").agg(F.array_sort(F.collect_list(F.struct(
+        "started_at", F.lower("stage").alias("stage"), F.col("ended_at").isNull().alias("running")))).alias("stages"))
+
+
+def assign_stages(log: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``stage`` and ``running`` (the stage has not ended) to canary and
+    shadow rows: the last stage of the row's own kind that had started when
+    the row was scored.  A row scored before any takes the first; a version
+    without recorded stages has its rows in ``shadow`` or ``canary_10``."""
+    shadow = F.col("route") == "shadow"
+    own = F.filter("stages", lambda s: (s["stage"] == STAGES[0]) == shadow)
+    begun = F.filter(own, lambda s: s["started_at"] <= F.col("created_at"))
+    entry = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at(own, F.lit(1)))
+    return (log.join(bounded_broadcast(periods, MAX_ROLLOUTS), "model_version_id", "left")
+            .withColumn("_s", entry)
+            .withColumn("stage", F.coalesce("_s.stage", F.when(shadow, STAGES[0]).otherwise(STAGES[1])))
+            .withColumn("running", F.coalesce("_s.running", F.lit(True))).drop("_s", "stages"))
+
+
 def stage_checks(stage_metrics: DataFrame, thresholds=None) -> DataFrame:
     """The first failing threshold of each (candidate, stage) row, NULL
     when it passes.  ``stage_metrics`` holds ``rows``, ``disagreement``,
@@ -137,25 +162,23 @@ def stage_checks(stage_metrics: DataFrame, thresholds=None) -> DataFrame:
 
 def rollout_verdict(gate: DataFrame, checked: DataFrame) -> DataFrame:
     """Per candidate: REJECTED at the gate; else the first breached stage
-    gives ROLLED_BACK; passing canary_50 gives COMPLETED; otherwise
+    gives ROLLED_BACK; a passed and ended canary_50 gives COMPLETED; otherwise
     IN_PROGRESS at the last stage that had traffic."""
-    order = {s: i for i, (s, _) in enumerate(STAGES)}
-    idx = F.lit(None).cast("int")
-    for s, i in order.items():
-        idx = F.when(F.col("stage") == s, F.lit(i)).otherwise(idx)
+    names = F.array(*[F.lit(s) for s in STAGES])
+    idx = F.array_position(names, F.col("stage")).cast("int") - 1
     c = checked.filter(F.col("rows") > 0).withColumn("_i", idx)
     agg = c.groupBy("candidate_version_id").agg(
         F.min(F.when(F.col("breach").isNotNull(), F.col("_i"))).alias("_bi"),
-        F.max("_i").alias("_last"),
+        F.max("_i").alias("_last"), F.max_by("running", "_i").alias("_running"),
         F.min_by("breach", F.when(F.col("breach").isNotNull(), F.col("_i"))).alias("_breach"))
-    names = F.array(*[F.lit(s) for s, _ in STAGES])
     j = gate.select("candidate_version_id", "verdict").join(agg, "candidate_version_id", "left")
+    completed = (F.col("_last") == len(STAGES) - 1) & ~F.col("_running")
     rejected = F.col("verdict") != "CANDIDATE APPROVED"
     status = (F.when(rejected, "REJECTED").when(F.col("_bi").isNotNull(), "ROLLED_BACK")
-              .when(F.col("_last") == len(STAGES) - 1, "COMPLETED").otherwise("IN_PROGRESS"))
+              .when(completed, "COMPLETED").otherwise("IN_PROGRESS"))
     stage = (F.when(rejected, F.lit("gate"))
              .when(F.col("_bi").isNotNull(), F.element_at(names, F.col("_bi") + 1))
-             .when(F.col("_last") == len(STAGES) - 1, F.lit("promoted_100"))
+             .when(completed, F.lit("promoted_100"))
              .when(F.col("_last").isNotNull(), F.element_at(names, F.col("_last") + 1))
              .otherwise(F.lit("gate")))
     breach = F.when(rejected, F.lit("quality_gate")).otherwise(F.col("_breach"))

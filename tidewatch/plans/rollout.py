@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import hash_bucket
 from tidewatch.operators import evaluation as E
 from tidewatch.operators import rollout as RO
 from tidewatch.plans import catalog as C
 from tidewatch.plans import predictions as P
+from tidewatch.session import freeze
+from tidewatch.sources.tables import read_table
 
 
 V = ["model_version_id"]
@@ -75,39 +76,26 @@ def gate_of(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
 
 
 def stage_metrics(spark: SparkSession, root: str, log: DataFrame | None = None) -> DataFrame:
-    """Per candidate and rollout stage: rows, shadow disagreement, p95
-    latency, live average precision and error rate.  A canary stage at
-    p percent holds the candidate's canary requests routed to it at p
-    percent (stable bucket below p)."""
+    """Per candidate and rollout stage: rows, shadow pairs and disagreement,
+    p95 latency, live average precision and error rate.  Every canary and
+    shadow row counts in the one stage that its rollout was in."""
     log = log if log is not None else P.served_log(spark, root)
-    stages = [(s, p) for s, p in RO.STAGES if p is not None]
-    arr = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(p).alias("pct")) for s, p in stages])
-    canary = (log.filter(F.col("route") == "canary")
-              .withColumn("_b", hash_bucket("prediction_id", 100, RO.ROUTE_SALT))
-              .select("id", "model_version_id", "latency_ms",
-                      F.explode(F.filter(arr, lambda x: F.col("_b") < x["pct"])).alias("_s"))
-              .select("id", "model_version_id", "latency_ms", F.col("_s.stage").alias("stage")))
-    lab = P.labelled(spark, root).select(F.col("prediction_row_id").alias("id"), "y", "p", "prediction")
+    stages = RO.stage_periods(read_table(spark, root, "rollout_stages"), read_table(spark, root, "deployments"))
+    staged = freeze(RO.assign_stages(log.filter(F.col("route").isin(C.CANDIDATE_ROUTES)), stages))
     g = ["model_version_id", "stage"]
-    c_lab = canary.join(lab, "id")
-    c_rows = canary.groupBy(*g).agg(F.count("*").cast("long").alias("rows"))
-    c_lat = RO.p95(canary, g, "latency_ms").withColumnRenamed("p95", "p95_latency_ms")
-    c_ap = E.average_precision(c_lab, g).select(*g, "average_precision")
-    c_err = c_lab.groupBy(*g).agg(F.avg((F.col("prediction") != F.col("y")).cast("double")).alias("error_rate"))
-    can = (c_rows.join(c_lat, g, "left").join(c_ap, g, "left").join(c_err, g, "left")
-           .withColumn("pairs", F.lit(0).cast("long")).withColumn("disagreement", F.lit(None).cast("double")))
-    pairs = RO.shadow_pairs(log)
-    agree = RO.shadow_agreement(pairs).select(F.col("candidate_version_id").alias("model_version_id"), "pairs",
-                                               F.col("disagreement_rate").alias("disagreement"))
-    sh_rows = log.filter(F.col("route") == "shadow")
-    sh = (sh_rows.groupBy("model_version_id").agg(F.count("*").cast("long").alias("rows"))
-          .join(RO.p95(sh_rows, V, "latency_ms").withColumnRenamed("p95", "p95_latency_ms"), V, "left")
-          .join(agree, V, "left")
-          .select(*V, F.lit("shadow").alias("stage"), "rows", "p95_latency_ms",
-                  F.lit(None).cast("double").alias("average_precision"),
-                  F.lit(None).cast("double").alias("error_rate"),
-                  F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), "disagreement"))
-    return sh.unionByName(can.select(*sh.columns)).withColumnRenamed("model_version_id", "candidate_version_id")
+    lab = staged.select("id", *g).join(
+        P.labelled(spark, root).select(F.col("prediction_row_id").alias("id"), "y", "p", "prediction"), "id")
+    pairs = RO.shadow_pairs(log.filter(F.col("route") == "production").unionByName(staged.select(*log.columns)))
+    agree = RO.shadow_agreement(pairs).select(
+        F.col("candidate_version_id").alias("model_version_id"), F.lit(RO.STAGES[0]).alias("stage"), "pairs",
+        F.col("disagreement_rate").alias("disagreement"))
+    return (staged.groupBy(*g).agg(F.count("*").alias("rows"), F.bool_or("running").alias("running"))
+            .join(RO.p95(staged, g, "latency_ms").withColumnRenamed("p95", "p95_latency_ms"), g, "left")
+            .join(E.average_precision(lab, g).select(*g, "average_precision"), g, "left")
+            .join(lab.groupBy(*g).agg(F.avg((F.col("prediction") != F.col("y")).cast("double")).alias("error_rate")),
+                  g, "left")
+            .join(agree, g, "left").withColumn("pairs", F.coalesce("pairs", F.lit(0)))
+            .withColumnRenamed("model_version_id", "candidate_version_id"))
 
 
 def rollout_verdict(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +104,3 @@ def rollout_verdict(spark: SparkSession, root: str) -> DataFrame:
     gate = gate_of(spark, root, log)
     checked = RO.stage_checks(stage_metrics(spark, root, log))
     return RO.rollout_verdict(gate, checked)
-
-
-

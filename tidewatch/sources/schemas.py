@@ -44,6 +44,10 @@ DEPLOYMENTS = _schema(
     ("id", S), ("model_version_id", S), ("environment", S), ("status", S),
     ("endpoint_url", S), ("deployed_at", TS), ("terminated_at", TS))
 
+ROLLOUT_STAGES = _schema(
+    ("id", S), ("deployment_id", S), ("stage", S), ("canary_percentage", L),
+    ("started_at", TS), ("ended_at", TS))
+
 DEPLOYMENT_METRICS = _schema(
     ("id", S), ("deployment_id", S), ("instance_id", S), ("request_count", L),
     ("error_count", L), ("latency_p95_ms", D), ("timestamp", TS))
@@ -72,6 +76,7 @@ BY_NAME = {
     "api_requests": API_REQUESTS,
     "model_versions": MODEL_VERSIONS,
     "deployments": DEPLOYMENTS,
+    "rollout_stages": ROLLOUT_STAGES,
     "deployment_metrics": DEPLOYMENT_METRICS,
     "audit_logs": AUDIT_LOGS,
     "incidents": INCIDENTS,
