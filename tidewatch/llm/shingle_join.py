@@ -93,6 +93,8 @@ def with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets pass the filters of both hash orders and then the exact test."""
+    if not len(a) or not len(b):
+        return False
     for salt in (U(0x5851F42D4C957F2D), U(0x14057B7EF767814F)):
         x, y = mix(a ^ salt), mix(b ^ salt)
         x, y = np.partition(x, lead(len(x), percent) - 1)[:lead(len(x), percent)], np.partition(y, lead(len(y), percent) - 1)[:lead(len(y), percent)]
@@ -102,16 +104,18 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def link_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar."""
+def link_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets are similar.
+
+    Texts are brought together, not sets: hashes take several times their room."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = batch.column("x").to_pylist(), batch.column("y").to_pylist()
-            yield batch.filter(pa.array([similar(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8"), percent) for a, b in zip(x, y, strict=True)], pa.bool_())).select(["a", "b"])
+            both = zip(shingle_sets(batch.column("x"), width), shingle_sets(batch.column("y"), width), strict=True)
+            yield batch.filter(pa.array([similar(x, y, percent) for x, y in both], pa.bool_())).select(["a", "b"])
 
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    one = docs.select(F.col("doc_id").cast("bigint").alias("a"), F.col("text").alias("x"))
+    two = docs.select(F.col("doc_id").cast("bigint").alias("b"), F.col("text").alias("y"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint")
 
 
@@ -185,9 +189,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pairs = (few.join(other, "token").where((F.col("doc_id") < F.col("b")) & (100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m")))
              .select(F.col("doc_id").alias("a"), "b").distinct())
     pairs = stored(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(many.select("doc_id")).distinct()
-    sets = stored(with_sets(docs, wanted, width), "shingle-sets")
-    links = link_pairs(pairs, sets, percent).union(link_blocks(many.select("token", "doc_id", "n"), sets, percent))
+    sets = stored(with_sets(docs, many.select("doc_id").distinct(), width), "shingle-sets")
+    links = link_pairs(pairs, docs, width, percent).union(link_blocks(many.select("token", "doc_id", "n"), sets, percent))
     parts = connected_components(links)
     named = first.join(parts, F.col("class_id") == F.col("node"), "left").select(F.col("set_1").alias("s1"), F.col("set_2").alias("s2"), F.coalesce("root", "class_id").alias("component"))
     return (rows.join(named, (rows.set_1 == named.s1) & (rows.set_2 == named.s2) & (rows.n_shingles > 0) & rows.doc_id.isNotNull(), "left")
