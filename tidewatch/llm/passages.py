@@ -9,7 +9,6 @@ in both orders."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
