@@ -4,11 +4,9 @@ functions, so they stay inside whole-stage code generation."""
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Severity levels of drift results, lowest first; the rank is the position.
 SEVERITIES = ["NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL"]
@@ -120,15 +118,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     hash join).  The check reads at most ``max_rows + 1`` rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def literal_frame(spark, rows: Iterable, schema: str) -> DataFrame:
-    """A tiny DataFrame from constants (feature lists, bin spines)."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def round_half_up(c: str | Column, places: int) -> Column:
-    return F.round(col(c), places)
-
-
-DOUBLE = T.DoubleType()
