@@ -22,7 +22,7 @@ def line_key(line: Column) -> Column:
 
 
 def line_hashes(line: Column) -> Column:
-    """128 bits of the line's key, or null for keys too short to judge."""
+    """128 bits of the line's key."""
     key = line_key(line)
     return F.struct(F.xxhash64(key).alias("h"), F.xxhash64(F.lit(7), key).alias("g"))
 
