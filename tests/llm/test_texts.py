@@ -49,7 +49,16 @@ def test_components_equal_those_of_all_pairs(docs, rows, monkeypatch, width, per
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
-def test_repeated_bytes_equal_those_of_every_window(docs, rows):
+@pytest.mark.parametrize("most", [passages.SORTED_ROWS, 3])
+def test_repeated_bytes_equal_those_of_every_window(docs, rows, monkeypatch, most):
+    sort_groups = passages.repeated_starts
+
+    def sort_small_groups(gram, *surroundings):
+        assert np.unique(gram, return_counts=True)[1].max() <= most
+        return sort_groups(gram, *surroundings)
+
+    monkeypatch.setattr(passages, "SORTED_ROWS", most)
+    monkeypatch.setattr(passages, "repeated_starts", sort_small_groups)
     data = {i: (t or "").encode() for i, t, *_ in rows}
     seen = Counter(d[k:k + 200] for d in data.values() for k in range(len(d) - 199))
     got = {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}

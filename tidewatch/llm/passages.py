@@ -5,7 +5,10 @@ next bytes hash lowest.  Equal windows choose the same anchor, so only anchors
 whose hash occurs again can belong to a repeated window, and only their
 surroundings are sorted: the bytes after each anchor, and the bytes before it in
 reverse.  Two windows are equal if and only if their anchors share enough bytes
-in both orders."""
+in both orders.
+
+An anchor with more distinct surroundings than one task may hold is not sorted
+whole: its windows are dealt out by their own bytes and compared there."""
 
 from __future__ import annotations
 
@@ -22,12 +25,14 @@ from tidewatch.llm.text_hashes import U, Rolling, utf8_chunks
 
 GRAM = 32
 SORTED_ROWS = 40_000
+CUT_ROWS = 10_000
 ANCHOR = "row bigint, gram bigint, pos bigint, low int, high int, span bigint"
 
 
-def anchors(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def anchors(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, Rolling]]:
     """For each chunk: text numbers, anchor hashes and positions, the nearest and
-    farthest window start before each anchor, and the hash of all their bytes."""
+    farthest window start before each anchor, the hash of all their bytes, and the
+    farthest start's place in the chunk with the chunk's rolling hash."""
     for first, data, offsets in utf8_chunks(column):
         if len(data) < length:
             continue
@@ -47,7 +52,7 @@ def anchors(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np
         new = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
         a, far, near = chosen[new], starts[new], starts[np.append(new[1:], len(starts)) - 1]
         t = text[far]
-        yield first + t, gram[a], a - offsets[t], a - near, a - far, rolling.span(far, near + length)
+        yield first + t, gram[a], a - offsets[t], a - near, a - far, rolling.span(far, near + length), far, rolling
 
 
 def repeated_starts(gram: np.ndarray, before: np.ndarray, after: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -70,6 +75,39 @@ def repeated_starts(gram: np.ndarray, before: np.ndarray, after: np.ndarray, low
     return again
 
 
+def repeated_windows(docs: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
+    """``(row, from, to)``: the repeated windows whose anchor hash is in ``crowded``.
+
+    A window whose hash is unique is unique; the bytes of the others are compared.
+    Both steps hold no group in memory, however many windows are equal."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("row").to_numpy()
+            for text, gram, pos, low, high, _, far, rolling in anchors(batch.column("text"), length):
+                at = np.flatnonzero(np.isin(gram, crowded))
+                n = (high - low + 1)[at]
+                step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                start = np.repeat(far[at], n) + step
+                yield pa.RecordBatch.from_pydict({"row": pa.array(np.repeat(rows[text[at]], n), pa.int64()), "from": pa.array(np.repeat((pos - high)[at], n) + step, pa.int64()),
+                                                  "hash": pa.array(rolling.span(start, start + length).view(np.int64), pa.int64())})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text, starts in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "wanted")), strict=True):
+                data = text.encode()
+                for k in range(0, len(starts), CUT_ROWS):
+                    some = starts[k:k + CUT_ROWS]
+                    yield pa.RecordBatch.from_pydict({"row": pa.array([row] * len(some), pa.int64()), "from": pa.array(some, pa.int64()), "window": pa.array([data[i:i + length] for i in some], pa.binary())})
+
+    def repeated(windows: DataFrame, by: str) -> DataFrame:
+        return windows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(by))).where("n > 1")
+
+    wanted = repeated(docs.mapInArrow(find, "row bigint, from bigint, hash bigint"), "hash").groupBy("row").agg(F.collect_list("from").alias("wanted"))
+    texts = docs.join(wanted, "row").select("row", "text", "wanted").dropDuplicates(["row"])
+    return repeated(texts.mapInArrow(cut, "row bigint, from bigint, window binary"), "window").select("row", "from", (F.col("from") + length).alias("to"))
+
+
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     """``(row, from, to)``: the bytes of each text that repeated windows cover."""
     width = length - GRAM
@@ -77,7 +115,7 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("row").to_numpy()
-            for text, gram, pos, low, high, span in anchors(batch.column("text"), length):
+            for text, gram, pos, low, high, span, _, _ in anchors(batch.column("text"), length):
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in ((rows[text], pa.int64()), (gram.view(np.int64), pa.int64()), (pos, pa.int64()), (low, pa.int32()), (high, pa.int32()), (span.view(np.int64), pa.int64()))], ["row", "gram", "pos", "low", "high", "span"])
 
     found = docs.mapInArrow(find, ANCHOR)
@@ -89,7 +127,7 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     # surroundings that occur again as they are: all of their windows do
     whole = again.join(surroundings.where("copies > 1").select("gram", "low", "high", "span"), ["gram", "low", "high", "span"], "left_semi").select("row", begin.alias("from"), end.alias("to"))
     # one of each of the others is compared with the rest of its group
-    torn = surroundings.where("kinds > 1").select(F.col("one.row").alias("row"), F.struct("gram", F.col("one.pos").alias("pos"), "low", "high", (F.col("copies") == 1).alias("single")).alias("a"))
+    torn = surroundings.where(F.col("kinds").between(2, SORTED_ROWS)).select(F.col("one.row").alias("row"), F.struct("gram", F.col("one.pos").alias("pos"), "low", "high", (F.col("copies") == 1).alias("single")).alias("a"))
     wanted = torn.groupBy("row").agg(F.collect_list("a").alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +166,11 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     texts = docs.join(wanted, "row").select("row", "text", "wanted").dropDuplicates(["row"])
     placed = texts.mapInArrow(cut, "row bigint, gram bigint, pos bigint, low int, high int, single boolean, before binary, after binary")
     partly = placed.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "row bigint, from bigint, to bigint")
-    return whole.union(partly)
+    ranges = whole.union(partly)
+    crowded = surroundings.where(F.col("kinds") > SORTED_ROWS).select("gram").distinct().collect()  # at most one in SORTED_ROWS surroundings
+    if crowded:
+        ranges = ranges.union(repeated_windows(docs, length, np.array([r["gram"] for r in crowded], np.int64).view(U)))
+    return ranges
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
