@@ -49,6 +49,19 @@ def test_components_equal_those_of_all_pairs(docs, rows, monkeypatch, width, per
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_other_texts_under_one_id_stay(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "changed"]), " ".join(words[::-1])
+    rows = [(7, text, "en", None, 1), (7, near, None, "en", 1), (7, other, "en", "s", 1), (3, other + " end", "en", "s", 1), (9, "alone", None, None, 1), (9, "alone", None, None, 1), (None, text, None, None, 1)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    kept = [sorted(map(tuple, shingle_join.keep_one_of_each(d).collect()), key=str) for d in (docs.repartition(1), spark.createDataFrame(rows[::-1], DOCUMENTS).repartition(5))]
+    assert kept[0] == kept[1]
+    assert Counter(r[0] for r in kept[0]) == {7: 1, 3: 1, 9: 1, None: 1}
+    assert {r[1] for r in kept[0] if r[0] == 7} <= {text, near}
+    apart = spark.createDataFrame([(7, text, "en", None, 1), (7, other, "en", None, 1)], DOCUMENTS)
+    assert {r.text for r in shingle_join.keep_one_of_each(apart).collect()} == {text, other}
+
+
 @pytest.mark.parametrize("most", [passages.SORTED_ROWS, 3])
 def test_repeated_bytes_equal_those_of_every_window(docs, rows, monkeypatch, most):
     sort_groups = passages.repeated_starts

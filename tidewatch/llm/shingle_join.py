@@ -199,9 +199,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row for each group of near-duplicates, the smallest id.
-    Rows without an id stay."""
-    kept = near_duplicates(docs, width, percent).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+
+    Rows that share an id are told apart by all their columns: those with other
+    texts stay, and of near-duplicates the one whose columns hash lowest stays.
+    Equal rows count as one.  Rows without an id stay."""
+    named = docs.where("doc_id is not null")
+    unique = named.groupBy("doc_id").count().where("count > 1").isEmpty()
+    # a hash skips nulls, so it also takes where they are
+    key = F.col("doc_id").cast("bigint") if unique else F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
+    keyed = named.withColumn("row_key", key)
+    parts = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), width, percent).select(F.col("doc_id").alias("row_key"), "component_id")
+    kept = keyed.select("row_key", "doc_id").join(parts, "row_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
