@@ -161,6 +161,17 @@ def test_packed_pieces_cover_each_document_once(docs, rows):
     assert sum(r.length for x in by_sequence.values() for r in x) > 0.95 * 1024 * (len(by_sequence) - 1)
 
 
+@pytest.mark.parametrize("text, n", [(None, 3000), ("a b", 1500)])
+def test_short_pieces_fill_their_sequences(spark, text, n):
+    docs = spark.createDataFrame([(i, text, None, None, 0) for i in range(n)], DOCUMENTS)
+    placed = packing.pack_documents(docs, encoding.tokenizer_path("byte_bpe_50k.json")).collect()
+    filled = Counter()
+    for r in placed:
+        filled[r.sequence_id] += r.length
+    assert len(placed) == n
+    assert len(filled) == -(-n // (1024 // placed[0].length)) and max(filled.values()) <= 1024
+
+
 def test_empty_tables_give_empty_results(nothing):
     assert shingle_join.keep_one_of_each(nothing).count() == 0
     assert passages.remove_repeated_passages(nothing).count() == 0

@@ -1,7 +1,8 @@
 """Packing documents into training sequences by column generation.
 
 Documents are cut into full sequences and one shorter rest.  The rests'
-lengths form a histogram of bounded size.  A linear program chooses how often
+lengths form a histogram of bounded size: short ones are exact, others rounded
+up to a multiple of a few tokens.  A linear program chooses how often
 each pattern, a set of lengths that fit one sequence, is used; a knapsack over
 the program's prices finds the pattern that improves it most, until none does.
 The patterns' whole parts are assigned to the ranked rests of each length, and
@@ -22,6 +23,7 @@ from tidewatch.llm.encoding import SPACED_WORDS, encode, tokenizer_path
 from tidewatch.llm.ranking import numbered
 from tidewatch.llm.storage import documents, stored
 
+EXACT = 64
 PIECE = "doc_id bigint, start bigint, length int, ids_crc32 bigint, doc_tokens bigint"
 
 
@@ -44,37 +46,51 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataF
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE)
 
 
-def best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
-    """How many of each size the dearest pattern within ``room`` holds."""
-    worth, last = np.zeros(room + 1), np.full(room + 1, -1)
+def bundles(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which size, how many pieces of it, and how many units of ``width`` they take.
+
+    Several pieces of one size are rounded up together, so a bundle that ends on
+    a whole unit wastes nothing."""
+    most = width // np.gcd(sizes, width)
+    kind = np.repeat(np.arange(len(sizes)), most)
+    count = np.concatenate([np.arange(1, m + 1) for m in most])
+    units = -(-count * sizes[kind] // width)
+    order = np.argsort(units, kind="stable")
+    return kind[order], count[order], units[order]
+
+
+def best_pattern(prices: np.ndarray, items: tuple[np.ndarray, np.ndarray, np.ndarray], room: int) -> np.ndarray:
+    """How many of each size the dearest pattern within ``room`` units holds."""
+    kind, count, units = items
+    worth, last, price = np.zeros(room + 1), np.full(room + 1, -1), prices[kind] * count
+    fits = np.searchsorted(units, np.arange(room + 1), side="right")
     for r in range(1, room + 1):
-        fits = np.flatnonzero(sizes <= r)
-        if len(fits):
-            value = worth[r - sizes[fits]] + prices[fits]
+        if n := fits[r]:
+            value = worth[r - units[:n]] + price[:n]
             k = value.argmax()
             if value[k] > worth[r - 1]:
-                worth[r], last[r] = value[k], fits[k]
+                worth[r], last[r] = value[k], k
                 continue
         worth[r] = worth[r - 1]
-    taken, r = np.zeros(len(sizes)), room
+    taken, r = np.zeros(len(prices)), room
     while r > 0:
         if last[r] < 0:
             r -= 1
         else:
-            taken[last[r]] += 1
-            r -= sizes[last[r]]
+            taken[kind[last[r]]] += count[last[r]]
+            r -= units[last[r]]
     return taken
 
 
-def cutting_stock(sizes: np.ndarray, demand: np.ndarray, room: int, gap: float = 3e-3) -> list[tuple[np.ndarray, float]]:
+def cutting_stock(sizes: np.ndarray, demand: np.ndarray, capacity: int, width: int, gap: float = 3e-3) -> list[tuple[np.ndarray, float]]:
     """Patterns and how often to use each, by the revised simplex method.
 
     Demands may be exceeded, so a length whose price falls below 0 gets a column
     of its own that takes the surplus.  Stops once no pattern's price exceeds 1,
     or once the number of sequences is within ``gap`` of the best bound that the
     prices have proved."""
-    n = len(sizes)
-    patterns = np.diag((room // sizes).astype(float))
+    n, items = len(sizes), bundles(sizes, width)
+    patterns = np.diag((capacity // sizes).astype(float))
     inverse, used, cost, bound = np.diag(1 / patterns.diagonal()), demand / patterns.diagonal(), np.ones(n), 0.0
     for _ in range(100 * n + 100):
         prices = cost @ inverse
@@ -83,7 +99,7 @@ def cutting_stock(sizes: np.ndarray, demand: np.ndarray, room: int, gap: float =
             new, price = np.zeros(n), 0.0
             new[least] = -1
         else:
-            new, price = best_pattern(prices, sizes, room), 1.0
+            new, price = best_pattern(prices, items, capacity // width), 1.0
             worth = prices @ new
             bound = max(bound, cost @ used / max(worth, 1))
             if worth <= 1 + 1e-9 or cost @ used <= bound * (1 + gap):
@@ -105,7 +121,7 @@ def plan(histogram: dict[int, int], capacity: int, width: int) -> list[tuple[int
     """Slots for ranked pieces: ``(bin, low, high, per, first)``.
 
     Pieces ``low <= rank < high`` of a bin fill the sequences from ``first`` on,
-    ``per`` to a sequence.  A bin holds lengths up to ``bin * width``."""
+    ``per`` to a sequence.  A bin holds lengths up to ``bin``."""
     left, used, slots, sequence = Counter(histogram), Counter(), [], 0
 
     def use(pattern: dict[int, int], times: int) -> None:
@@ -116,18 +132,17 @@ def plan(histogram: dict[int, int], capacity: int, width: int) -> list[tuple[int
             left[k] -= times * per
         sequence += times
 
-    room = capacity // width
-    if left[room]:
-        use({room: 1}, left[room])
+    if left[capacity]:
+        use({capacity: 1}, left[capacity])
     sizes = np.array(sorted(k for k, v in left.items() if v > 0), int)
     if len(sizes):
-        for pattern, times in cutting_stock(sizes, np.array([left[k] for k in sizes], float), room):
+        for pattern, times in cutting_stock(sizes, np.array([left[k] for k in sizes], float), capacity, width):
             held = {int(sizes[i]): int(pattern[i]) for i in np.flatnonzero(pattern)}
             times = min(int(times + 1e-6), *(left[k] // per for k, per in held.items()))
             if times > 0:
                 use(held, times)
     while +left:  # at most one sequence's worth for each pattern
-        free, held = room, {}
+        free, held = capacity, {}
         for k in sorted(+left, reverse=True):
             if per := min(left[k], free // k):
                 held[k] = per
@@ -138,8 +153,9 @@ def plan(histogram: dict[int, int], capacity: int, width: int) -> list[tuple[int
 
 def pack(cut: DataFrame, capacity: int, width: int = 8) -> DataFrame:
     """``cut`` (from ``pieces``, stored) with each piece's ``sequence_id`` and ``offset``."""
-    binned = cut.withColumn("bin", F.ceil(F.col("length") / width).cast("int"))
-    histogram = {r[0]: r[1] for r in binned.groupBy("bin").count().collect()}  # at most capacity / width rows
+    rounded = F.least(F.lit(capacity), F.ceil(F.col("length") / width) * width)
+    binned = cut.withColumn("bin", F.when(F.col("length") <= EXACT, F.col("length")).otherwise(rounded).cast("int"))
+    histogram = {r[0]: r[1] for r in binned.groupBy("bin").count().collect()}  # at most EXACT + capacity / width rows
     slots = cut.sparkSession.createDataFrame(plan(histogram, capacity, width), "slot_bin int, low bigint, high bigint, per bigint, first bigint")
     order = [F.col(c) for c in ("doc_id", "start", "ids_crc32", "doc_tokens")]
     ranked = numbered(binned, ["bin"], order, F.struct("doc_id", "start"), sum(histogram.values()), "rank")
