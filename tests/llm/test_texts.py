@@ -49,6 +49,22 @@ def test_components_equal_those_of_all_pairs(docs, rows, monkeypatch, width, per
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_texts_of_pairs_that_fail_a_hash_order_are_not_joined(spark, monkeypatch):
+    one, two = [[f"{c}{i}" for i in range(300)] for c in "xy"]
+    rare = [[f"t{i}{k}" for k in range(5)] for i in range(3)]
+    rows = [(i + at, " ".join(base + rare[i]), None, None, 0) for at, base in ((0, one), (10, two)) for i in range(3)]
+    joined, link = set(), shingle_join.link_pairs
+
+    def watched(pairs, *rest):
+        joined.update(map(tuple, pairs.collect()))
+        return link(pairs, *rest)
+
+    monkeypatch.setattr(shingle_join, "link_pairs", watched)
+    got = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 10: 10, 11: 10, 12: 10}
+    assert joined == {(0, 1), (0, 2), (1, 2), (10, 11), (10, 12), (11, 12)}
+
+
 def test_other_texts_under_one_id_stay(spark):
     words = [f"w{i}" for i in range(100)]
     text, near, other = " ".join(words), " ".join([*words[:-1], "changed"]), " ".join(words[::-1])

@@ -3,7 +3,7 @@
 If two sets overlap enough, their first shingles under *any* fixed order of all
 shingles have one in common.  The join uses several orders at once: rarest
 first, which brings together few documents, then two unrelated hash orders.  A
-pair that fails one of them is dropped before its whole sets are compared.
+pair that fails one of them is dropped before its texts are brought together.
 
 Documents with equal sets are joined as one.  Shingles that lead many documents
 are not joined by pairs: their documents are compared in blocks, each of which
@@ -28,6 +28,7 @@ COUNTERS = 1 << 20
 SLICE = 1 << 14
 BLOCK_DOCS = 1024
 PAIRED_DOCS = 32
+ORDERS = {"lead_2": U(0x5851F42D4C957F2D), "lead_3": U(0x14057B7EF767814F)}
 
 
 def lead(n: int, percent: int) -> int:
@@ -61,8 +62,9 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_1, set_2, lead)``: each set's size, 128-bit
-    fingerprint and leading shingles, rarest first."""
+    """``(doc_id, n_shingles, set_1, set_2, lead, lead_2, lead_3)``: each set's size,
+    128-bit fingerprint and leading shingles, rarest first and under both hash
+    orders.  Of the latter, 32 bits are kept: enough to rule a pair out."""
     table = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,12 +75,13 @@ def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 front = s[:0]
                 if len(s):
                     front = s[np.lexsort((s, counts[(s % U(COUNTERS)).astype(np.int64)]))[:lead(len(s), percent)]]
-                out.append((len(s), int(mix(s).sum(dtype=U).view(np.int64)), int(np.bitwise_xor.reduce(mix(s + U(5))).view(np.int64)) if len(s) else 0, front.view(np.int64)))
-            sizes, one, two, fronts = zip(*out, strict=True) if out else ((), (), (), ())
+                others = [np.partition(mix(s ^ salt), len(front) - 1)[:len(front)].astype(np.uint32).view(np.int32) if len(s) else np.zeros(0, np.int32) for salt in ORDERS.values()]
+                out.append((len(s), int(mix(s).sum(dtype=U).view(np.int64)), int(np.bitwise_xor.reduce(mix(s + U(5))).view(np.int64)) if len(s) else 0, front.view(np.int64), *others))
+            sizes, one, two, fronts, second, third = zip(*out, strict=True) if out else ((),) * 6
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").cast(pa.int64()), "n_shingles": pa.array(sizes, pa.int64()), "set_1": pa.array(one, pa.int64()),
-                                              "set_2": pa.array(two, pa.int64()), "lead": pa.array(fronts, pa.list_(pa.int64()))})
+                                              "set_2": pa.array(two, pa.int64()), "lead": pa.array(fronts, pa.list_(pa.int64())), "lead_2": pa.array(second, pa.list_(pa.int32())), "lead_3": pa.array(third, pa.list_(pa.int32()))})
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, lead array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, lead array<bigint>, lead_2 array<int>, lead_3 array<int>")
 
 
 def with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -92,18 +95,23 @@ def with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets pass the filters of both hash orders and then the exact test."""
+    """Whether two sets overlap enough."""
     if not len(a) or not len(b):
         return False
-    for salt in (U(0x5851F42D4C957F2D), U(0x14057B7EF767814F)):
-        x, y = mix(a ^ salt), mix(b ^ salt)
-        x, y = np.partition(x, lead(len(x), percent) - 1)[:lead(len(x), percent)], np.partition(y, lead(len(y), percent) - 1)[:lead(len(y), percent)]
-        if not np.isin(x, y).any():
-            return False
     common = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def sharing_all_leads(pairs: DataFrame, leads: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that also have a leading shingle in common under both hash orders."""
+    one = leads.select(F.col("doc_id").alias("a"), *(F.col(c).alias(f"{c}_a") for c in ORDERS))
+    two = leads.select(F.col("doc_id").alias("b"), *(F.col(c).alias(f"{c}_b") for c in ORDERS))
+    both = pairs.join(one, "a").join(two, "b")
+    for c in ORDERS:
+        both = both.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
+    return both.select("a", "b").distinct()
+
+
 def link_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar.
 
@@ -188,7 +196,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     other = few.select("token", F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"))
     pairs = (few.join(other, "token").where((F.col("doc_id") < F.col("b")) & (100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m")))
              .select(F.col("doc_id").alias("a"), "b").distinct())
-    pairs = stored(pairs, "candidates")
+    pairs = stored(sharing_all_leads(pairs, classes), "candidates")
     sets = stored(with_sets(docs, many.select("doc_id").distinct(), width), "shingle-sets")
     links = link_pairs(pairs, docs, width, percent).union(link_blocks(many.select("token", "doc_id", "n"), sets, percent))
     parts = connected_components(links)
