@@ -25,8 +25,8 @@ from tidewatch.llm.storage import documents, stored
 BROKEN = rf"[ \n][{SPACE}]*[^{SPACE}]*(?:(?![ \n])[{SPACE}]+[^{SPACE}]*)*"
 #: A pair of token ids is one number, the first id above these bits.
 ID_BITS = 24
-SLICE_CHARS, SLICE_DOCS = 1 << 21, 1 << 14
-MEMO_CHARS = 20_000_000
+SLICE_CHARS, SLICE_DOCS = 1 << 19, 1 << 14
+MEMO_CHARS = 4_000_000
 COMMON_PAIRS = 1 << 20
 RESULT = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs array<bigint>, times array<bigint>"
 

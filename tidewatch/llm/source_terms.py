@@ -55,13 +55,17 @@ def term_counts(docs: DataFrame) -> DataFrame:
         yield from flush()
 
     rows = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    return (rows.mapInArrow(counted, "lang string, source string, term string, n bigint, docs bigint")
+    # dealt by term and language, the counts need no other shuffle to be seen by source or as a whole
+    return (rows.mapInArrow(counted, "lang string, source string, term string, n bigint, docs bigint").repartition("lang", "term")
             .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
     """A smoothed share in billionths, from 1 up, in whole numbers; of no terms it's the whole."""
-    return F.lit(1) + F.call_function("div", (count.cast("decimal(18,0)") + 1) * F.lit(SCALE).cast("decimal(10,0)"), F.greatest(total + terms, F.lit(1)).cast("decimal(18,0)"))
+    whole = F.greatest(total + terms, F.lit(1))
+    exact = F.call_function("div", (count.cast("decimal(18,0)") + 1) * F.lit(SCALE).cast("decimal(10,0)"), whole.cast("decimal(18,0)"))
+    # up to eight thousand million occurrences the product fits 64 bits
+    return F.lit(1) + F.when(count < 8 * SCALE, F.call_function("div", (count + 1) * F.lit(SCALE), whole)).otherwise(exact)
 
 
 def gap(p: Column, q: Column) -> Column:
@@ -90,7 +94,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     sizes = terms.groupBy("lang").agg(F.count("term").alias("terms"), F.sum(F.aggregate("held", F.lit(0).cast("long"), lambda s, h: s + h["n"])).alias("lang_total"))
     groups = (terms.select("lang", "term", F.inline("held")).groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("term").alias("own"))
               .join(sizes, "lang"))
-    groups = stored(groups.withColumn("none", share(F.lit(0), F.col("total"), F.col("terms"))), "term-groups")
+    groups = stored(groups.withColumn("none", share(F.lit(0).cast("long"), F.col("total"), F.col("terms"))), "term-groups")
     known = bounded_broadcast(groups, 200_000)
     held = terms.where("term IS NOT NULL").select("lang", "term", "held", F.inline("held")).join(known, ["lang", "source"])
     held = held.withColumn("p", share(F.col("n"), F.col("total"), F.col("terms")))
