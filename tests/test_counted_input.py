@@ -20,7 +20,7 @@ def counted(df):
     return df.groupBy("feature", "value").agg(F.count("*").alias("cnt"))
 
 
-@pytest.mark.parametrize("method", ["psi", "ks", "jensen_shannon", "wasserstein"])
+@pytest.mark.parametrize("method", ["psi", "ks", "jensen_shannon", "wasserstein", "chi_square", "total_variation"])
 def test_counted_sides_match_row_sides(spark, method):
     ref, cur = sides(spark)
     fn = getattr(D, method)
@@ -33,12 +33,6 @@ def test_counted_sides_match_row_sides(spark, method):
             assert (a == b) or (isinstance(a, float) and abs(a - b) < 1e-12), (k, col, a, b)
 
 
-def test_counted_input_is_refused_where_rows_are_needed(spark):
-    ref, cur = sides(spark)
-    with pytest.raises(ValueError):
-        D.chi_square(counted(ref), counted(cur), ["feature"])
-
-
 @pytest.mark.parametrize("method", ["psi", "ks", "jensen_shannon", "wasserstein"])
 def test_a_group_empty_on_one_side_scores_zero(spark, method):
     ref, cur = sides(spark)

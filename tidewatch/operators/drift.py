@@ -51,11 +51,6 @@ def _weight(long: DataFrame) -> F.Column:
     return F.col("cnt") if "cnt" in long.columns else F.lit(1)
 
 
-def _unweighted(long: DataFrame, what: str) -> None:
-    if "cnt" in long.columns:
-        raise ValueError(f"{what} needs one row per value, not counted input")
-
-
 def _pooled_counts(ref: DataFrame, cur: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (keys, distinct value) with reference and current counts."""
     both = (ref.select(*keys, "value", _weight(ref).alias("_r"), F.lit(0).alias("_c"))
@@ -325,8 +320,8 @@ def _categorical_cells(ref: DataFrame, cur: DataFrame, keys: list[str], cur_by:
     counts.  Values seen only in the reference are handled in closed form,
     so no reference value list is repeated per current group."""
     g = cur_by + keys
-    rc = ref.groupBy(*keys, "value").agg(F.count("*").alias("o_ref"))
-    cc = cur.groupBy(*g, "value").agg(F.count("*").alias("o_cur"))
+    rc = ref.groupBy(*keys, "value").agg(F.sum(_weight(ref)).alias("o_ref"))
+    cc = cur.groupBy(*g, "value").agg(F.sum(_weight(cur)).alias("o_cur"))
     rt = rc.groupBy(*keys).agg(F.sum("o_ref").alias("n_ref"), F.count("*").alias("k_ref"))
     ct = cc.groupBy(*g).agg(F.sum("o_cur").alias("n_cur"))
     cells = cc.join(rc, [*keys, "value"], "left").fillna(0, ["o_ref"])
@@ -347,8 +342,6 @@ def chi_square(ref: DataFrame, cur: DataFrame, keys: list[str], cur_by: list[str
     values (dof = k - 1, Yates' correction at dof 1, statistic 0 and p 1 at
     dof 0 or with an empty side).  Returns ``(cur_by..., keys..., score,
     p_value, dof)``."""
-    _unweighted(ref, "chi_square")
-    _unweighted(cur, "chi_square")
     cur_by = list(cur_by or [])
     g = cur_by + keys
     cells, rt, ct = _categorical_cells(ref, cur, keys, cur_by)
@@ -392,8 +385,6 @@ def total_variation(ref: DataFrame, cur: DataFrame, keys: list[str], cur_by: lis
                     spine: DataFrame | None = None) -> DataFrame:
     """Total variation distance 0.5 * sum |p - q| over the union of values.
     Returns ``(cur_by..., keys..., score)``."""
-    _unweighted(ref, "total_variation")
-    _unweighted(cur, "total_variation")
     cur_by = list(cur_by or [])
     g = cur_by + keys
     cells, rt, ct = _categorical_cells(ref, cur, keys, cur_by)

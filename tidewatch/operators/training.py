@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,6 +19,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tidewatch.operators import evaluation as E
 from tidewatch.operators import features as FE
@@ -35,11 +37,13 @@ def classifier(family: str, params: dict, label: str = "label", weight: str = "w
                                   elasticNetParam=0.0, standardization=False, **common)
     if family == "random_forest":
         return RandomForestClassifier(numTrees=params.get("trees", 100), maxDepth=params.get("depth", 12),
-                                      seed=seed, **common)
+                                      minInstancesPerNode=params.get("leaf_rows", 1),
+                                      featureSubsetStrategy=params.get("split_features", "auto"), seed=seed, **common)
     if family in ("boosted", "xgboost", "lightgbm"):
         return GBTClassifier(maxIter=int(params["rounds"]), maxDepth=int(params["depth"]),
                              stepSize=float(params["rate"]), subsamplingRate=float(params["subsample"]),
-                             featureSubsetStrategy=str(float(params["colsample"])), seed=seed, **common)
+                             featureSubsetStrategy=str(float(params["colsample"])),
+                             minInstancesPerNode=params.get("leaf_rows", 1), seed=seed, **common)
     raise ValueError(f"unknown model family {family!r}")
 
 
@@ -76,16 +80,16 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     return s.select(*keep, p.alias("p")).withColumn("prediction", (F.col("p") >= 0.5).cast("int"))
 
 
-def test_metrics(scored: DataFrame, label: str = "label", places: int = 4) -> DataFrame:
-    """One row: rows, average precision, ROC-AUC, precision, recall and
-    F1 at the 0.5 cut."""
-    s = scored.select(F.col(label).cast("int").alias("y"), "p", "prediction", F.lit(1).alias("_g"))
+def test_metrics(scored: DataFrame, label: str = "label", places: int = 4, by: str | None = None) -> DataFrame:
+    """One row, or one per value of ``by``: rows, average precision, ROC-AUC,
+    precision, recall and F1 at the 0.5 cut."""
+    s = scored.select(F.col(label).cast("int").alias("y"), "p", "prediction", (F.col(by) if by else F.lit(1)).alias("_g"))
     ap = E.average_precision(s, ["_g"], places=places).select("_g", "average_precision")
     auc = E.roc_auc(s, ["_g"], places=places).select("_g", "roc_auc")
     m = E.classification_metrics(s, ["_g"], places=places)
     rows = E.confusion(s, ["_g"]).select("_g", F.col("rows").alias("test_rows"))
     return (rows.join(ap, "_g").join(auc, "_g").join(m, "_g")
-            .select("test_rows", "average_precision", "roc_auc", "precision", "recall", "f1"))
+            .select(*([F.col("_g").alias(by)] if by else []), "test_rows", "average_precision", "roc_auc", "precision", "recall", "f1"))
 
 
 def logistic_params(c: float, n: float) -> dict:
@@ -96,6 +100,7 @@ def logistic_params(c: float, n: float) -> dict:
 # -------------------------------------------------------------------- tuning
 
 
+FIT_AT_ONCE = 4
 SEARCH_SPACE = {"rounds": (50, 300, 25), "depth": (3, 10), "rate": (0.01, 0.3),
                 "subsample": (0.5, 1.0), "colsample": (0.5, 1.0)}
 
@@ -117,6 +122,39 @@ def sample_trials(trials: int, seed: int, space=SEARCH_SPACE) -> list[dict]:
     return out
 
 
+def log_uniform(rng: np.random.Generator, low: float, high: float) -> float:
+    return round(float(math.exp(rng.uniform(math.log(low), math.log(high)))), 6)
+
+
+def family_trials(family: str, trials: int, seed: int) -> list[dict]:
+    """Seeded random draws from a family's search space."""
+    if family == "xgboost":
+        return sample_trials(trials, seed)
+    rng = np.random.default_rng(seed)
+    if family == "lightgbm":
+        drawn = sample_trials(trials, seed, {**SEARCH_SPACE, "depth": (3, 12)})
+        return [{**p, "leaf_rows": int(rng.integers(5, 101))} for p in drawn]
+    if family == "random_forest":
+        return [{"trees": int(rng.choice(np.arange(50, 301, 25))), "depth": int(rng.integers(5, 31)), "leaf_rows": int(rng.integers(1, 11)),
+                 "split_features": str(rng.choice(["sqrt", "log2", "all"]))} for _ in range(trials)]
+    if family == "logistic_regression":
+        return [{"c": log_uniform(rng, 0.01, 10.0)} for _ in range(trials)]
+    raise ValueError(f"unknown model family {family!r}")
+
+
+def fit_side_by_side(train: DataFrame, trials: list[tuple[str, dict]], seed: int = 42) -> list:
+    """Fitted classifiers of all ``(family, params)`` on ``train (features, label,
+    weight)``, which is read once and kept; several fit at a time."""
+    train = train.persist()
+    try:
+        train.count()
+        fit_one = inheritable_thread_target(train.sparkSession)(lambda trial: classifier(*trial, seed=seed).fit(train))
+        with ThreadPoolExecutor(FIT_AT_ONCE) as pool:
+            return list(pool.map(fit_one, trials))
+    finally:
+        train.unpersist()
+
+
 def params_json(p: dict) -> str:
     return json.dumps(p, sort_keys=True)
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tidewatch.functions.columns import ts_lit
 from tidewatch.operators import validation as V
 from tidewatch.plans import catalog as C
-from tidewatch.session import output_path
+from tidewatch.session import output_path, run_id
 from tidewatch.sources import schemas
+from tidewatch.sources.csv_files import read_csv, write_csv
 from tidewatch.sources.sinks import append_new_rows, replace_table
 from tidewatch.sources.tables import read_table, table_path
 
@@ -120,3 +121,10 @@ def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot baseline and recent feed rows as one dataset version."""
     return write_snapshot_of(spark, snapshot_rows(feed(spark, root)),
                              output_path(spark, root, "datasets"))
+
+
+def csv_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The feed exported as CSV files, and read back from them."""
+    path = output_path(spark, root, "exports", f"txn_records-{run_id()}")
+    write_csv(feed(spark, root), path)
+    return read_csv(spark, path, schemas.TXN_RECORDS)

@@ -98,16 +98,23 @@ def feature_drift_of(ref: DataFrame, cur: DataFrame, exclude: list[str],
     """Drift result for every column present on both sides: PSI (or KS,
     JS, Wasserstein) for numeric columns, chi-square (or TVD) for
     categorical ones, chosen by the reference table's column types.  An
-    unknown numeric method falls back to PSI."""
+    unknown numeric method falls back to PSI.  With ``cur_by`` every group of
+    ``cur`` is scored on every column, also those it has no values of."""
     cur_by = list(cur_by or [])
     shared = [c for c in ref.columns if c in cur.columns]
     num, cat = feature_types(ref.select(*shared), exclude + cur_by)
     spark = ref.sparkSession
     g = cur_by + ["feature"]
+    groups = freeze(cur.select(*cur_by).distinct()) if cur_by else None
+
+    def features(names: list[str]) -> DataFrame:
+        every = D.feature_spine(spark, names)
+        return groups.join(F.broadcast(every)) if cur_by else every  # a row per group and column
+
     parts = []
     if num:
         rl, cl = D.numeric_long(ref, num), D.numeric_long(cur, num, cur_by)
-        spine = None if cur_by else D.feature_spine(spark, num)
+        spine = features(num)
         if numeric == "ks" and not cur_by:
             parts.append(D.drift_rows(D.ks(rl, cl, ["feature"], spine), "KS", g, alpha=0.05, keep_raw=keep_raw))
         elif numeric == "js" and not cur_by:
@@ -121,7 +128,7 @@ def feature_drift_of(ref: DataFrame, cur: DataFrame, exclude: list[str],
                                       threshold=0.1, keep_raw=keep_raw))
     if cat:
         rl, cl = D.categorical_long(ref, cat), D.categorical_long(cur, cat, cur_by)
-        spine = None if cur_by else D.feature_spine(spark, cat)
+        spine = features(cat)
         if categorical == "tvd":
             parts.append(D.drift_rows(D.total_variation(rl, cl, ["feature"], cur_by, spine),
                                       "DistributionDifference", g, threshold=0.1, keep_raw=keep_raw))
@@ -242,6 +249,36 @@ def drift_over_time(spark: SparkSession, root: str, min_rows: int = 500) -> Data
                              severity_by_score("score").alias("severity"), "trend")
 
 
+def trailing_drift_of(t: DataFrame, days: int = 7, min_rows: int = 500) -> DataFrame:
+    """Drift of every feature of each UTC day with rows against the ``days`` days
+    before it, whose own values set the PSI bins.
+
+    The feed is counted once per day, feature and value; a count then stands in
+    the reference of each of the ``days`` days after it.  A day without values on
+    one side scores 0; ``enough_rows`` tells whether it has ``min_rows`` values."""
+    rows = t.withColumn("day", utc_day("event_time"))
+    present = freeze(rows.select("day").distinct())
+    k, parts = ["day", "feature"], []
+    for cols, unpivot, test, method, bound in (
+            (C.NUMERIC, D.numeric_long, D.psi, "PSI", {"threshold": 0.1}),
+            (C.CATEGORICAL, D.categorical_long, D.chi_square, "Chi-Square", {"alpha": 0.05})):
+        counts = freeze(unpivot(rows, cols, ["day"]).groupBy(*k, "value").agg(F.count("*").alias("cnt")))
+        later = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days)))
+        before = (counts.select(later.alias("day"), "feature", "value", "cnt").join(F.broadcast(present), "day")
+                  .groupBy(*k, "value").agg(F.sum("cnt").alias("cnt")))
+        raw = test(before, counts, k, spine=present.join(F.broadcast(D.feature_spine(t.sparkSession, cols))))
+        parts.append(D.drift_rows(raw, method, [*k, "n_ref", "n_cur"], **bound))
+    n = F.col("n_cur").cast("long")
+    return parts[0].unionByName(parts[1]).select(
+        *k, "method", F.col("n_ref").cast("long").alias("ref_rows"), n.alias("rows"), "score", "p_value", "severity", "is_drifted",
+        (n >= min_rows).alias("enough_rows"))
+
+
+def trailing_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Daily drift against the week before: sudden change, not slow change."""
+    return trailing_drift_of(read_table(spark, root, "txn_records"))
+
+
 def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
     """PSI and KS of logged fraud probabilities per model version, last week
     against the first week."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidewatch.sources import schemas
+from tidewatch.sources.csv_files import read_csv
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,14 +30,15 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet",
     """Load a dataset in CSV (with header), JSON lines or Parquet.
 
     Without a schema, CSV types are inferred, which costs an extra pass;
-    production feeds should pass one."""
+    production feeds should pass one, which ``csv_files.read_csv`` then holds
+    every field to."""
+    if fmt == "csv" and schema is not None:
+        return read_csv(spark, path, schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        if schema is None:
-            reader = reader.option("inferSchema", "true")
-        return reader.option("header", "true").csv(path)
+        return reader.options(header=True, inferSchema=True).csv(path)
     if fmt == "json":
         return reader.json(path)
     if fmt == "parquet":
