@@ -95,3 +95,15 @@ def test_traffic_split_is_stable_and_monotone_in_percent(spark, data_dir):
     assert again == first
     off = rollout.traffic_split(spark, root, mode="disabled", percent=50).collect()
     assert {r["arm"] for r in off} == {"production"}
+
+
+def test_injected_drift_keeps_its_shares_and_its_rows(spark, data_dir):
+    from tidewatch.plans import features
+    before = spark.read.parquet(f"{data_dir}/sf0.1/txn_records.parquet").where("event_time < '2026-03-30'")
+    after = features.inject_drift(spark, f"{data_dir}/sf0.1")
+    assert after.exceptAll(features.inject_drift(spark, f"{data_dir}/sf0.1")).count() == 0
+    assert after.select("txn_id", "is_fraud").exceptAll(before.select("txn_id", "is_fraud")).count() == 0 == before.count() - after.count()
+    r = after.selectExpr("avg(int(device_type like 'mobile%')) AS mobile", "avg(int(region in ('offshore_island', 'metaverse_virtual', 'unknown_proxy_region'))) AS region",
+                         "avg(ln(transaction_amount - 120)) AS mean", "stddev(ln(transaction_amount - 120)) AS deviation",
+                         "max(abs(average_transaction_amount - 0.8 * transaction_amount)) AS gap").first()
+    assert abs(r.mobile - 0.88) < 0.01 and abs(r.region - 0.32) < 0.02 and abs(r["mean"] - 6.0) < 0.03 and abs(r.deviation - 0.6) < 0.02 and r.gap < 0.0051

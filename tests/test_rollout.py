@@ -70,3 +70,61 @@ def test_every_candidate_row_counts_in_one_stage(spark, data_dir):
         metrics = rollout.stage_metrics(spark, root)
         assert metrics.agg({"rows": "sum"}).first()[0] == log.filter("route IN ('canary', 'shadow')").count()
     assert rollout.rollout_verdict(spark, root).count() == metrics.select("candidate_version_id").distinct().count()
+
+
+def precision_by_hand(rows, score):
+    """Average precision with equal scores as one step."""
+    positives = sum(r["y"] for r in rows)
+    steps = [[r["y"] for r in rows if r[score] >= s] for s in sorted({r[score] for r in rows}, reverse=True)]
+    new = [sum(a) - sum(b) for a, b in zip(steps, [[], *steps[:-1]])]
+    return round(sum(n / positives * sum(s) / len(s) for n, s in zip(new, steps)), 4) if positives else None
+
+
+def test_stage_report_and_shadow_quality_equal_a_count_by_hand(spark, data_dir):
+    for sample in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, sample)
+        log = [r.asDict() for r in rollout.P.clean_log(spark, root).select(*rollout.P.SERVED_COLUMNS).collect()]
+        labels = {r["prediction_row_id"]: r for r in rollout.P.latest(spark, root).collect() if r["actual_label"] is not None}
+        stages = spark.read.parquet(f"{root}/rollout_stages.parquet").collect()
+        version = {r["id"]: r["model_version_id"] for r in spark.read.parquet(f"{root}/deployments.parquet").collect()}
+        production = {r["prediction_id"]: r for r in log if r["route"] == "production"}
+        traffic = {s["id"]: [] for s in stages}
+        for r in log:
+            own = sorted((s["started_at"], s["id"]) for s in stages if version[s["deployment_id"]] == r["model_version_id"]
+                         and r["route"] == ("shadow" if s["stage"] == "SHADOW" else "canary"))
+            if own:
+                traffic[max([s for s in own if s[0] <= r["created_at"]] or own[:1])[1]].append(r)
+        report = {r["stage_id"]: r for r in rollout.rollout_stage_report(spark, root).collect()}
+        assert report.keys() == traffic.keys()
+        for stage, rows in traffic.items():
+            got = report[stage]
+            assert got["requests"] == len(rows)
+            if got["stage"] == "SHADOW":
+                pairs = [(r, production[r["prediction_id"]]) for r in rows if r["prediction_id"] in production]
+                pairs = [p for p in pairs if None not in (p[0]["prediction"], p[1]["prediction"])]
+                differ = sum(a["prediction"] != b["prediction"] for a, b in pairs)
+                assert (got["pairs"], got["disagreement_rate"], got["labelled"]) == (len(pairs), round(differ / max(len(pairs), 1), 4), None)
+            else:
+                known = [{"y": int(labels[r["id"]]["actual_label"] >= 0.5), "p": labels[r["id"]]["p"], "e": labels[r["id"]]["is_error"]} for r in rows if r["id"] in labels]
+                assert (got["labelled"], got["pairs"]) == (len(known), None)
+                assert got["average_precision"] == precision_by_hand(known, "p")
+                assert got["error_rate"] == (round(sum(k["e"] for k in known) / len(known), 4) if known else None)
+
+        compared = {}
+        for r in log:
+            twin = production.get(r["prediction_id"]) if r["route"] == "shadow" else None
+            if twin and twin["id"] in labels and None not in (r["p"], r["prediction"], twin["p"], twin["prediction"]):
+                compared.setdefault((r["model_version_id"], twin["model_version_id"]), []).append(
+                    {"y": int(labels[twin["id"]]["actual_label"] >= 0.5), "candidate": r["p"], "production": twin["p"], "c": r["prediction"], "q": twin["prediction"]})
+        quality = {(r["candidate_version_id"], r["production_version_id"]): r for r in rollout.shadow_quality(spark, root).collect()}
+        assert quality.keys() == compared.keys() and quality
+        for k, rows in compared.items():
+            got = quality[k]
+            assert (got["pairs"], got["positives"]) == (len(rows), sum(r["y"] for r in rows))
+            for side, said in (("candidate", "c"), ("production", "q")):
+                hits = sum(r["y"] and r[said] for r in rows)
+                assert got[f"{side}_average_precision"] == (precision_by_hand(rows, side) or 0)
+                assert got[f"{side}_recall"] == round(hits / max(sum(r["y"] for r in rows), 1), 4)
+                assert got[f"{side}_precision"] == round(hits / max(sum(r[said] for r in rows), 1), 4)
+            wrong = {s: sum(r[s] != r["y"] for r in rows) for s in "cq"}
+            assert wrong["q"] - wrong["c"] == got["fixed"] - got["broken"]

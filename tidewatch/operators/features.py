@@ -225,53 +225,22 @@ def _pick(key: str, salt: str, options: list[str]) -> F.Column:
     return F.element_at(F.array(*[F.lit(o) for o in options]), idx + 1)
 
 
-SCENARIOS = ("high_amount", "mobile_shift", "new_region", "merchant_shift", "high_value_fraud", "combined")
-
-
-def inject_drift(df: DataFrame, key: str, scenario: str = "combined", intensity: float = 0.8,
-                 seed: int = 42, new_regions=None, new_merchants=None) -> DataFrame:
-    """Perturb a copy of a transaction table under a drift scenario to
-    back-test monitors.  Every draw is a hash of the row key and a seeded
-    salt, so the same seed gives the same rows, repeated rows change alike,
-    and no shuffle is needed.  Shares hold in expectation."""
-    i = float(intensity)
-    s = f"{seed}:{scenario}"
-    new_regions = new_regions or ["offshore_island", "metaverse_virtual", "unknown_proxy_region"]
-    new_merchants = new_merchants or ["crypto_exchange", "p2p_gambling", "high_tier_giftcards"]
-    mobile = ["mobile_ios", "mobile_android"]
-    out = df
-    if scenario == "high_amount":
-        amt = F.round(F.exp((5.0 + 2.0 * i) + 0.7 * _normal(key, s)) + 250.0 * i, 2)
-        out = out.withColumn("transaction_amount", amt).withColumn(
-            "average_transaction_amount", F.round(F.col("transaction_amount") * 0.8, 2))
-    elif scenario == "mobile_shift":
-        dev = F.when(hash_uniform(key, f"{s}:dev") < 0.5 + 0.45 * i, _pick(key, f"{s}:mob", mobile)).otherwise(
-            _pick(key, f"{s}:oth", ["desktop_mac", "desktop_windows", "tablet", "unknown"]))
-        out = out.withColumn("device_type", dev)
-    elif scenario == "new_region":
-        out = out.withColumn("region", F.when(hash_uniform(key, f"{s}:sel") < 0.35 * i,
-                                              _pick(key, f"{s}:reg", new_regions)).otherwise(F.col("region")))
-    elif scenario == "merchant_shift":
-        out = out.withColumn("merchant_category", F.when(
-            hash_uniform(key, f"{s}:sel") < 0.45 * i, _pick(key, f"{s}:mer", new_merchants)).otherwise(
-            F.col("merchant_category")))
-    elif scenario == "high_value_fraud":
-        high = as_double("transaction_amount") > 150.0
-        out = (out.withColumn("is_fraud", F.when(high, (hash_uniform(key, f"{s}:y") < 0.85).cast("long"))
-                              .otherwise(F.col("is_fraud")))
-               .withColumn("transaction_amount", F.when(high, F.round(F.col("transaction_amount") * (1.5 + i), 2))
-                           .otherwise(F.col("transaction_amount"))))
-    elif scenario == "combined":
-        amt = F.round(F.exp((4.8 + 1.5 * i) + 0.6 * _normal(key, s)) + 150.0 * i, 2)
-        dev = F.when(hash_uniform(key, f"{s}:dev") < 0.6 + 0.35 * i, _pick(key, f"{s}:mob", mobile)).otherwise(
-            _pick(key, f"{s}:oth", ["desktop_mac", "desktop_windows"]))
-        sel = hash_uniform(key, f"{s}:sel") < 0.4 * i
-        out = (out.withColumn("transaction_amount", amt)
-               .withColumn("average_transaction_amount", F.round(F.col("transaction_amount") * 0.8, 2))
-               .withColumn("device_type", dev)
-               .withColumn("region", F.when(sel, _pick(key, f"{s}:reg", new_regions)).otherwise(F.col("region")))
-               .withColumn("merchant_category", F.when(sel, _pick(key, f"{s}:mer", new_merchants))
-                           .otherwise(F.col("merchant_category"))))
-    else:
-        raise ValueError(f"unknown scenario {scenario!r}; one of {SCENARIOS}")
-    return out
+def inject_drift(df: DataFrame, key: str, new_regions: list[str], new_merchants: list[str], intensity: float = 0.8,
+                 seed: int = 42) -> DataFrame:
+    """A copy of a transaction table that has drifted, to back-test monitors:
+    higher amounts, more mobile devices, and new regions and merchants on one
+    share of the rows.
+
+    Every draw is a hash of the row key and the seed, so the same seed gives the
+    same rows, repeated rows change alike and nothing is shuffled.  Shares hold
+    in expectation."""
+    salt = f"{seed}:combined"
+    amount = F.round(F.exp((4.8 + 1.5 * intensity) + 0.6 * _normal(key, salt)) + 150.0 * intensity, 2)
+    mobile = hash_uniform(key, f"{salt}:dev") < 0.6 + 0.35 * intensity
+    moved = hash_uniform(key, f"{salt}:sel") < 0.4 * intensity
+    return df.withColumns({
+        "transaction_amount": amount,
+        "average_transaction_amount": F.round(amount * 0.8, 2),
+        "device_type": F.when(mobile, _pick(key, f"{salt}:mob", ["mobile_ios", "mobile_android"])).otherwise(_pick(key, f"{salt}:oth", ["desktop_mac", "desktop_windows"])),
+        "region": F.when(moved, _pick(key, f"{salt}:reg", new_regions)).otherwise(F.col("region")),
+        "merchant_category": F.when(moved, _pick(key, f"{salt}:mer", new_merchants)).otherwise(F.col("merchant_category"))})

@@ -70,11 +70,9 @@ def feature_log(spark: SparkSession, root: str) -> DataFrame:
             .withColumnRenamed("id", "prediction_row_id"))
 
 
-def inject_drift(spark: SparkSession, root: str, scenario: str = "combined",
-                 intensity: float = 0.8) -> DataFrame:
-    """Reference transactions perturbed under a drift scenario."""
+def inject_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Reference transactions as they would look after drift."""
     t = read_table(spark, root, "txn_records").filter(F.col("event_time") < ts_lit(C.DRIFT_START))
-    out = FE.inject_drift(t, "txn_id", scenario, intensity, seed=SEED,
-                          new_regions=C.NEW_REGIONS, new_merchants=C.NEW_MERCHANTS)
+    out = FE.inject_drift(t, "txn_id", C.NEW_REGIONS, C.NEW_MERCHANTS, seed=SEED)
     return out.select("txn_id", "transaction_amount", "average_transaction_amount", "device_type",
                       "region", "merchant_category", "is_fraud")

@@ -56,26 +56,36 @@ TIMELINE = ["DRIFT_DETECTED", "INCIDENT_CREATED"]
 RCA_TIMELINE = ["DRIFT_DETECTED", "INCIDENT_CREATED", "ROOT_CAUSE_STARTED", "ROOT_CAUSE_COMPLETED"]
 
 
+def log_events(spark: SparkSession, root: str, events: DataFrame) -> None:
+    """Append ``events (incident_id, day, step, event_type)`` to the timelines, at
+    the end of their day; an event is logged once."""
+    at = F.timestamp_seconds(F.unix_timestamp(F.col("day").cast("timestamp")) + 86_399)
+    timeline = events.select(_event_id(F.col("incident_id"), F.col("event_type")).alias("id"),
+                             "incident_id", "event_type", "step", at.alias("created_at"))
+    append_new_rows(timeline, output_path(spark, root, "tables", "incident_events"), key=["id"])
+
+
+def close_incidents(spark: SparkSession, root: str, ended: DataFrame, steps: int) -> None:
+    """Log how incidents ended: ``ended (incident_id, day, incident_status)``,
+    after ``steps`` earlier events."""
+    log_events(spark, root, ended.select("incident_id", "day", F.lit(steps).alias("step"), F.concat(F.lit("INCIDENT_"), "incident_status").alias("event_type")))
+
+
 def open_incidents(spark: SparkSession, root: str, report: DataFrame, steps: list[str],
-                   rca: DataFrame | None = None) -> DataFrame:
+                   rca: DataFrame | None = None, cause: str | None = None) -> DataFrame:
     """An OPEN incident per actionable daily report, CRITICAL when the
-    report is, else HIGH, with one timeline event per step.  ``rca``
+    report is, else HIGH, with one timeline event per step.  ``cause`` tells
+    incidents apart that have other reasons than the day's own report.  ``rca``
     (day, rca_result json) is stored in ``incident_root_causes`` under the
     incident's id, whichever job opened the incident."""
     act = report.filter("actionable")
     inc = act.select(
-        _event_id("incident", F.col("day").cast("string")).alias("incident_id"), "day",
+        _event_id("incident", *([cause] if cause else []), F.col("day").cast("string")).alias("incident_id"), "day",
         F.when(F.col("overall_severity") == "CRITICAL", "CRITICAL").otherwise("HIGH").alias("severity"),
         F.lit("OPEN").alias("status"),
         F.concat(F.lit("Data drift detected: "), F.array_join("drifted_features", ", ")).alias("title"),
         "drifted_features", F.lit(len(steps)).cast("int").alias("n_events"))
-    opened = F.timestamp_seconds(F.unix_timestamp(F.col("day").cast("timestamp")) + 86_399)
-    timeline = inc.select(
-        "incident_id", F.posexplode(F.array(*[F.lit(s) for s in steps])).alias("step", "event_type"),
-        opened.alias("created_at"))
-    timeline = timeline.select(_event_id(F.col("incident_id"), F.col("event_type")).alias("id"),
-                               "incident_id", "event_type", "step", "created_at")
-    append_new_rows(timeline, output_path(spark, root, "tables", "incident_events"), key=["id"])
+    log_events(spark, root, inc.select("incident_id", "day", F.posexplode(F.array(*[F.lit(s) for s in steps])).alias("step", "event_type")))
     append_new_rows(inc, output_path(spark, root, "tables", "incidents"), key=["incident_id"])
     if rca is not None:
         append_new_rows(inc.join(rca, "day").select("incident_id", "rca_result"),
