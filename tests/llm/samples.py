@@ -21,4 +21,5 @@ def documents(n: int = 60, seed: int = 1) -> list[tuple]:
         texts[i - 2] = f"  {line.upper()}\t\n{texts[i - 2]}\n{line}\nshort"
         texts[i - 3] += passage + " " + texts[i - 3][:50]
     texts += [None, "", " \n\t\n ", "one", "Two words", "two WORDS", "é ñ ß 漢字 " * 90, "\n\n\n", prose(rng, 20_000), "a" * 1000]
+    texts += ["names of tokens:  <|endoftext|>  <|startoftext|>x<|EndOfText|>.", "<|endoftext|>"]
     return [(i, t, "en" if i % 3 else None, f"s{i % 4}" if i % 7 else None, None if t is None else len(t)) for i, t in enumerate(texts)]

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm.samples import DOCUMENTS, documents
 from tidewatch.llm import encoding, line_dedup, mixing, packing, passages, shingle_join, token_files
@@ -141,7 +142,7 @@ def test_token_files_give_back_every_token(spark, docs, rows, monkeypatch):
     monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 3000)
     path, vocabulary = scratch_path(spark, "tokens"), encoding.tokenizer_path("word_bpe_49k.json")
     token_files.write_tokens(docs, path, vocabulary, end_id=1)
-    tokenizer, start = encoding.word_ids(vocabulary).tokenizer, 0
+    tokenizer, start = Tokenizer.from_file(vocabulary), 0
     got = sorted(token_files.read_documents(spark, path).collect(), key=lambda r: r.doc_id)
     for (i, text, *_), r in zip(rows, got, strict=True):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
@@ -158,7 +159,7 @@ def test_any_single_token_is_found_without_decoding():
 
 def test_packed_pieces_cover_each_document_once(docs, rows):
     path = encoding.tokenizer_path("byte_bpe_50k.json")
-    tokenizer, by_doc, by_sequence = encoding.word_ids(path).tokenizer, defaultdict(list), defaultdict(list)
+    tokenizer, by_doc, by_sequence = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, path).collect():
         by_doc[r.doc_id].append(r)
         by_sequence[r.sequence_id].append(r)

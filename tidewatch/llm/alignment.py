@@ -86,17 +86,17 @@ class Pieces:
         self.sums = np.zeros((0, 5), np.int64)  # tokens of either side, groups, links, and 1 if the bytes differ
         self.first, self.pairs, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def encode_b(self, piece: str) -> list[int]:
+    def encode_b(self, pieces: list[str]) -> Iterator[list[int]]:
         """The model puts a blank before what it encodes: the piece's own, or one to take off."""
-        if piece[0] == " ":
-            return self.b.encode(piece[1:]) if len(piece) > 1 else [self.blank]
-        return self.b.encode(piece)[1:]
+        encoded = self.b.encode([p[1:] if p[0] == " " else p for p in pieces], num_threads=1)
+        for piece, ids in zip(pieces, encoded, strict=True):
+            yield [self.blank] if piece == " " else ids if piece[0] == " " else ids[1:]
 
     def learn(self, pieces: list[str]) -> None:
         """Encode and align new pieces, laid end to end."""
         ids, lengths, counts, differs, size = [], [], [], [], []
-        for piece, a in zip(pieces, self.a.encode_batch(pieces, add_special_tokens=False), strict=True):
-            data, b = piece.encode(), self.encode_b(piece)
+        for piece, a, b in zip(pieces, self.a.encode_batch(pieces, add_special_tokens=False), self.encode_b(pieces), strict=True):
+            data = piece.encode()
             tokens = [self.a_bytes[i] for i in a.ids], [self.b_bytes[i] for i in b]
             same = b"".join(tokens[0]) == b"".join(tokens[1]) == data
             differs.append(not same)

@@ -2,7 +2,9 @@
 
 The tokenizers used here split a text into words before they merge, and no
 merge crosses a word.  Each worker therefore encodes a word once and looks it
-up afterwards, which is several times faster than encoding every text anew."""
+up afterwards, which is several times faster than encoding every text anew.  The
+rare text that holds the name of a special token is encoded as a whole: the
+library takes such names out before it looks for words."""
 
 from __future__ import annotations
 
@@ -39,14 +41,21 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        self.names = [str(t.content).lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[str, bytes] = {}
         self.room = MEMO_BYTES // 2
 
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def names_special(self, text: str) -> bool:
+        low = text.lower()
+        return any(name in low for name in self.names)
+
     def __missing__(self, word: str) -> bytes:
         ids = self.older.pop(word, None)
         if ids is None:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            ids = self.encode(word)
         self.room -= 200 + 2 * len(word) + len(ids)
         if self.room < 0:
             self.older, self.room = dict(self), MEMO_BYTES // 2
@@ -63,6 +72,7 @@ def word_ids(path: str) -> WordIds:
 
 def encode(texts: list[str | None], path: str, words: str) -> Iterator[bytes]:
     """The ids of each text; none for null."""
-    split, ids = re.compile(words).findall, word_ids(path).__getitem__
+    split, memo = re.compile(words).findall, word_ids(path)
     for text in texts:
-        yield b"".join(map(ids, split(text or "")))
+        text = text or ""
+        yield memo.encode(text) if memo.names_special(text) else b"".join(map(memo.__getitem__, split(text)))
