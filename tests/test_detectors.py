@@ -164,3 +164,29 @@ def test_a_version_without_stored_state_is_processed_beside_continued_ones(spark
     assert want_b and got_b == want_b
     got_a = {(r["n"], r["level"]) for r in al1.unionByName(al2).filter("model_version_id = 'a'").collect()}
     assert got_a == {(i + 1, level) for i, level in ddm_naive(b)}
+
+
+def test_chunks_searched_at_once_give_the_alarms_of_the_recurrence(spark):
+    """One version's stream is split over many tasks; others drift often or never."""
+    import datetime as dt
+    from tidewatch.operators import concept as CD
+    a, b = streams()
+    rng = np.random.default_rng(8)
+    values = {"drifts": (a, b), "quiet": (rng.uniform(0, 0.1, 4000), np.tile([0.0, 1.0], 2000)), "short": (a[:7], b[:7]),
+              "late": (np.concatenate([rng.uniform(0, 0.1, 6000), rng.uniform(0.8, 1, 900)]), (np.arange(6900) % 10 == 0) | (np.arange(6900) > 6100))}
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [(f"{v}-{i}", v, t0 + dt.timedelta(seconds=i), i + 1, float(x), bool(y)) for v, (e, f) in values.items() for i, (x, y) in enumerate(zip(e, f))]
+    errors = spark.createDataFrame(rows, "label_id string, model_version_id string, received_at timestamp, n long, error double, is_error boolean")
+    alarms, states = CD.detect(errors, detectors=("PageHinkley", "DDM"), chunk_rows=300)
+    got = {(r.model_version_id, r.detector, r.n, r.level) for r in alarms.collect()}
+    want = set()
+    for v, (e, f) in values.items():
+        pairs = min(len(e), len(f))
+        want |= {(v, "PageHinkley", i + 1, "DRIFT") for i in ph_naive(e[:pairs])}
+        want |= {(v, "DDM", i + 1, level) for i, level in ddm_naive(f[:pairs].astype(float))}
+    assert got == want and {v for v, *_ in want} >= {"drifts", "late"}
+    assert any(d == "PageHinkley" for _, d, *_ in want)
+    # a state stands behind every chunk, and the stream goes on from the last one
+    last = {r.model_version_id: r.n for r in states.groupBy("model_version_id").agg({"n": "max"}).withColumnRenamed("max(n)", "n").collect()}
+    assert last == {v: min(len(e), len(f)) for v, (e, f) in values.items()}
+    assert states.where("model_version_id = 'quiet'").count() == 14

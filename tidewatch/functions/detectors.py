@@ -29,10 +29,9 @@ def ph_state() -> dict:
     return {"n": 0, "sum": 0.0, "U": 0.0, "V": 0.0, "minU": None, "maxV": None}
 
 
-def _ph_segment(x, st, p):
-    """Run from state ``st`` over ``x``; return (index of the first alarm or
-    -1, state after that row or after the last row)."""
-    alpha, delta, thr, min_n = p["alpha"], p["delta"], p["threshold"], p["min_n"]
+def _ph_levels(x, st, p):
+    """Row numbers and both running levels over ``x`` from state ``st``."""
+    alpha, delta = p["alpha"], p["delta"]
     m = len(x)
     n = st["n"] + np.arange(1, m + 1)
     mean = (st["sum"] + np.cumsum(x)) / n
@@ -42,6 +41,14 @@ def _ph_segment(x, st, p):
     scale = alpha ** k
     U = scale * (st["U"] + np.cumsum((d - delta) / scale))
     V = scale * (st["V"] + np.cumsum((d + delta) / scale))
+    return n, U, V
+
+
+def _ph_segment(x, st, p):
+    """Run from state ``st`` over ``x``; return (index of the first alarm or
+    -1, state after that row or after the last row)."""
+    thr, min_n, m = p["threshold"], p["min_n"], len(x)
+    n, U, V = _ph_levels(x, st, p)
     minU = np.minimum.accumulate(U)
     maxV = np.maximum.accumulate(V)
     if st["minU"] is not None:
@@ -226,3 +233,55 @@ def adwin(x: np.ndarray, state: dict | None = None, params: dict | None = None):
             if cut:
                 alarms.append(pos)
     return alarms, st
+
+# --------------------------------------------------------------- block scan
+
+# Between two drifts a detector's state at any row follows from sums and minima
+# over the rows before it.  Blocks of a stream can so find the states they begin
+# with from summaries of one another, in three stages, each of which needs what
+# the one before it has settled:
+#   0  how many rows came before, and their sum
+#   1  Page-Hinkley's running levels; DDM's least error rate
+#   2  the extremes of Page-Hinkley's levels
+SCANNED = {"ph": ph_state, "ddm": ddm_state}
+SETTLED = {"ph": [("n", "sum"), ("U", "V"), ("minU", "maxV")], "ddm": [("n", "errors"), ("p_min", "s_min"), ()]}
+
+
+def summarise(detector: str, x: np.ndarray, state: dict, stage: int, block: int = 50_000) -> dict:
+    """What a block that begins in ``state``, as far as settled, adds to it."""
+    if stage == 0:
+        return {"rows": len(x), "sum": float(x.sum())}
+    if detector == "ddm":
+        n = state["n"] + np.arange(1, len(x) + 1)
+        p = (state["errors"] + np.cumsum(x)) / n
+        s = np.sqrt(p * (1 - p) / n)
+        least = int(np.argmin(np.where(n >= DDM_DEFAULTS["min_n"], p + s, np.inf))) if len(x) else 0
+        known = stage == 1 and len(x) and n[-1] >= DDM_DEFAULTS["min_n"]
+        return {"p": float(p[least]), "s": float(s[least])} if known else {}
+    st = {**state, "U": 0.0, "V": 0.0} if stage == 1 else dict(state)
+    low, high = np.inf, -np.inf
+    for at in range(0, len(x), block):
+        part = x[at:at + block]
+        n, U, V = _ph_levels(part, st, PH_DEFAULTS)
+        low, high = min(low, float(U.min())), max(high, float(V.max()))
+        st = {"n": int(n[-1]), "sum": st["sum"] + float(part.sum()), "U": float(U[-1]), "V": float(V[-1])}
+    if stage == 1:
+        return {"shrink": PH_DEFAULTS["alpha"] ** len(x), "U": st["U"], "V": st["V"]}
+    return {"low": low, "high": high}
+
+
+def carry(detector: str, state: dict, summary: dict, stage: int) -> dict:
+    """The state behind a block, as far as ``stage`` settles it."""
+    st = dict(state)
+    if stage == 0:
+        st["n"] += summary["rows"]
+        st["sum" if detector == "ph" else "errors"] += summary["sum"]
+    elif detector == "ddm":
+        if summary and (st["p_min"] is None or summary["p"] + summary["s"] < st["p_min"] + st["s_min"]):
+            st["p_min"], st["s_min"] = summary["p"], summary["s"]
+    elif stage == 1:
+        st["U"], st["V"] = (summary["shrink"] * st[k] + summary[k] for k in "UV")
+    else:
+        st["minU"] = min(summary["low"], np.inf if st["minU"] is None else st["minU"])
+        st["maxV"] = max(summary["high"], -np.inf if st["maxV"] is None else st["maxV"])
+    return st

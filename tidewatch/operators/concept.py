@@ -1,20 +1,24 @@
 """Concept drift: sequential detectors over each model version's stream of
 label errors.
 
-The detectors are inherently sequential within a version, so the work is
-laid out as follows:
+A detector restarts at every drift, and between two drifts its state at any row
+follows from sums and minima over the rows before.  The work is laid out as
+follows:
 
 1. every error row gets its exact position ``n`` in its version's stream
    (ordered by arrival time, then label id) from the distributed prefix
    sums -- no version is sorted inside one task;
 2. positions are cut into chunks of at most ``chunk_rows`` rows;
-3. chunk c of every version is processed in one grouped pandas function
-   (``cogroup(...).applyInPandas``) together with the detector state left
-   by chunk c - 1, and emits alarms plus the new state.
-
-So each task holds one chunk of one version, all versions run in
-parallel, and the state carried between chunks is the same state a daily
-job stores between runs and a stream keeps between micro-batches.
+3. a version's next chunks are searched at once: they first settle the states
+   they begin with from small summaries of one another (a block scan), then
+   each runs the detectors from there;
+4. results count up to the first chunk with a drift.  The version goes on behind
+   it, one chunk first, then two, four and so on while all stays quiet.
+
+So each task holds one chunk of one version, a quiet stream takes a number of
+steps that grows with the logarithm of its length, and no row is read more than a
+few times.  ADWIN's window can't be put together from blocks; its chunks follow one
+another.  The state behind a chunk is also what a daily job stores between runs.
 """
 
 from __future__ import annotations
@@ -31,8 +35,9 @@ from tidewatch.functions.ranks import running_sums
 from tidewatch.session import freeze
 
 DETECTORS = ("ADWIN", "PageHinkley", "DDM")
+MOST_CHUNKS = 4096  # of one version at once
 STATE_ROW = "__state__"
-OUT_SCHEMA = ("model_version_id string, detector string, n long, received_at timestamp, "
+OUT_SCHEMA = ("_chunk long, model_version_id string, detector string, n long, received_at timestamp, "
               "label_id string, level string, state string")
 STATE_SCHEMA = "model_version_id string, n long, state string"
 
@@ -52,7 +57,8 @@ def positions(errors: DataFrame, key: str = "model_version_id", offset: DataFram
 
 def _detect_group(detectors):
     def fn(rows: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
-        key = rows["model_version_id"].iloc[0] if len(rows) else st["model_version_id"].iloc[0]
+        either = rows if len(rows) else st
+        chunk, key = int(either["_chunk"].iloc[0]), either["model_version_id"].iloc[0]
         state = json.loads(st["state"].iloc[0]) if len(st) else {}
         rows = rows.sort_values("n", kind="stable")
         out = []
@@ -64,7 +70,7 @@ def _detect_group(detectors):
             flag = rows["is_error"].astype(float).to_numpy()
 
             def emit(det, idx, level):
-                out.append((key, det, int(n[idx]), ts[idx], lid[idx], level, None))
+                out.append((chunk, key, det, int(n[idx]), ts[idx], lid[idx], level, None))
             if "PageHinkley" in detectors:
                 al, state["ph"] = DT.page_hinkley(err, state.get("ph"))
                 for i in al:
@@ -78,8 +84,8 @@ def _detect_group(detectors):
                 for i in al:
                     emit("ADWIN", i, "DRIFT")
             state["n"] = int(n[-1])
-        out.append((key, STATE_ROW, int(state.get("n", 0)), None, None, None, json.dumps(state)))
-        df = pd.DataFrame(out, columns=["model_version_id", "detector", "n", "received_at", "label_id",
+        out.append((chunk, key, STATE_ROW, int(state.get("n", 0)), None, None, None, json.dumps(state)))
+        df = pd.DataFrame(out, columns=["_chunk", "model_version_id", "detector", "n", "received_at", "label_id",
                                         "level", "state"])
         # naive times in the session zone go back as they came
         df["received_at"] = pd.to_datetime(df["received_at"])
@@ -87,14 +93,38 @@ def _detect_group(detectors):
     return fn
 
 
-def detect_chunk(errors: DataFrame, state: DataFrame, detectors=DETECTORS) -> DataFrame:
-    """Run the detectors over one chunk of every version's stream, starting
-    from ``state`` (model_version_id, n, state json).  Emits alarm rows and
-    one ``__state__`` row per version."""
-    cols = errors.select("model_version_id", "n", "received_at", "label_id", "error",
-                         F.col("is_error").cast("int").alias("is_error"))
-    return (cols.groupBy("model_version_id").cogroup(state.groupBy("model_version_id"))
-            .applyInPandas(_detect_group(tuple(detectors)), OUT_SCHEMA))
+def _summaries(stage: int):
+    def fn(rows: pd.DataFrame, begins: pd.DataFrame) -> pd.DataFrame:
+        rows, first = rows.sort_values("n", kind="stable"), begins.iloc[0]
+        state, values = json.loads(first["state"]), {"ph": rows["error"].to_numpy(dtype=float), "ddm": rows["is_error"].to_numpy(dtype=float)}
+        summary = {d: DT.summarise(d, x, state.get(d) or DT.SCANNED[d](), stage) for d, x in values.items()}
+        return pd.DataFrame([(first["_chunk"], first["model_version_id"], first["state"], json.dumps(summary))], columns=["_chunk", "model_version_id", "state", "summary"])
+    return fn
+
+
+def _settled(stage: int):
+    def fn(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks, out, now = blocks.sort_values("_chunk"), [], None
+        for chunk, key, state, summary in blocks[["_chunk", "model_version_id", "state", "summary"]].itertuples(index=False):
+            state, summary = json.loads(state), json.loads(summary)
+            now = now or {d: state.get(d) or new() for d, new in DT.SCANNED.items()}
+            for d, new in DT.SCANNED.items():
+                state[d] = {**(state.get(d) or new()), **{k: now[d][k] for k in DT.SETTLED[d][stage]}}
+                now[d] = DT.carry(d, now[d], summary[d], stage)
+            out.append((chunk, key, json.dumps(state)))
+        return pd.DataFrame(out, columns=["_chunk", "model_version_id", "state"])
+    return fn
+
+
+def block_states(errors: DataFrame, begins: DataFrame) -> DataFrame:
+    """The states in which chunks begin when nothing drifts before them.
+    ``begins (_chunk, model_version_id, state)`` has each version's state at its
+    first chunk, for all of them."""
+    k = ["model_version_id", "_chunk"]
+    for stage in range(3):
+        blocks = errors.groupBy(*k).cogroup(begins.groupBy(*k)).applyInPandas(_summaries(stage), "_chunk long, model_version_id string, state string, summary string")
+        begins = freeze(blocks.groupBy("model_version_id").applyInPandas(_settled(stage), "_chunk long, model_version_id string, state string"))
+    return begins
 
 
 def empty_state(spark) -> DataFrame:
@@ -103,28 +133,38 @@ def empty_state(spark) -> DataFrame:
 
 def detect(errors: DataFrame, state: DataFrame | None = None, detectors=DETECTORS,
            chunk_rows: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
-    """Alarms over streams with positions ``n`` (see ``positions``), chunk
-    by chunk with state carried in between.  Returns the alarms and each
-    version's state after every chunk (the greatest ``n`` is the last).
-    The loop runs once per chunk of the longest version stream; each step
-    is one distributed job over all versions."""
-    spark = errors.sparkSession
-    state = state if state is not None else empty_state(spark)
+    """Alarms over streams with positions ``n`` (see ``positions``), continued
+    from ``state`` (model_version_id, n, state json).  Returns the alarms and each
+    version's state after every chunk (the greatest ``n`` is the last)."""
+    v = "model_version_id"
+    state = state if state is not None else empty_state(errors.sparkSession)
     # chunks count from each version's own stored position, so that a
     # version seen for the first time starts in chunk 0 like the others
-    start = state.select("model_version_id", F.col("n").alias("_start"))
-    errors = freeze(errors.join(start, "model_version_id", "left")
-                    .withColumn("_chunk", F.floor((F.col("n") - 1 - F.coalesce("_start", F.lit(0))) / chunk_rows))
-                    .drop("_start"))
-    last = errors.agg(F.max("_chunk")).first()[0]
-    alarms, states = [], []
-    chunks = range(int(last) + 1) if last is not None else range(1)
-    for c in chunks:
-        res = freeze(detect_chunk(errors.filter(F.col("_chunk") == c), state, detectors))
-        alarms.append(res.filter(F.col("detector") != STATE_ROW).drop("state"))
-        state = res.filter(F.col("detector") == STATE_ROW).select("model_version_id", "n", "state")
-        states.append(state)
-    return reduce(DataFrame.unionByName, alarms), reduce(DataFrame.unionByName, states)
+    chunk = F.floor((F.col("n") - 1 - F.coalesce("_start", F.lit(0))) / chunk_rows).cast("long")
+    errors = freeze(errors.join(state.select(v, F.col("n").alias("_start")), v, "left")
+                    .select(v, "n", "received_at", "label_id", "error", F.col("is_error").cast("int").alias("is_error"), chunk.alias("_chunk")))
+    front = freeze(errors.groupBy(v).agg(F.max("_chunk").alias("last")).join(state.select(v, "state"), v, "left")
+                   .select(v, "last", F.lit(0).cast("long").alias("next"), F.lit(1).cast("long").alias("width"), F.coalesce("state", F.lit("{}")).alias("state")))
+    results = []
+    while True:
+        widest = front.agg(F.max(F.least("width", F.col("last") - F.col("next") + 1))).first()[0]
+        if widest is None and results:
+            break
+        begins = front.select(F.explode(F.sequence("next", F.least(F.col("next") + F.col("width") - 1, "last"))).alias("_chunk"), v, "state").toDF("_chunk", v, "state")  # columns apart from those of errors
+        rows = errors.join(begins.select(v, "_chunk"), [v, "_chunk"], "left_semi")
+        if (widest or 1) > 1:
+            begins = block_states(rows, begins)
+        k = [v, "_chunk"]
+        found = freeze(rows.groupBy(*k).cogroup(begins.groupBy(*k)).applyInPandas(_detect_group(tuple(detectors)), OUT_SCHEMA))
+        stop = found.where("level = 'DRIFT'").groupBy(v).agg(F.min("_chunk").alias("drifted"))
+        sure = freeze(found.join(stop, v, "left").where("drifted IS NULL OR _chunk <= drifted"))
+        results.append(sure)
+        wider = F.when(F.col("drifted").isNotNull() | F.lit("ADWIN" in detectors), 1).otherwise(F.least(F.col("width") * 2, F.lit(MOST_CHUNKS))).cast("long")
+        reached = sure.where(F.col("detector") == STATE_ROW).groupBy(v).agg(F.max_by(F.struct("_chunk", "state", "drifted"), "_chunk").alias("_at")).select(v, "_at.*")
+        front = freeze(front.drop("state").join(reached, v).select(v, "last", (F.col("_chunk") + 1).alias("next"), wider.alias("width"), "state").where("next <= last"))
+    every = reduce(DataFrame.unionByName, results)
+    return (every.where(F.col("detector") != STATE_ROW).select(v, "detector", "n", "received_at", "label_id", "level"),
+            every.where(F.col("detector") == STATE_ROW).select(v, "n", "state"))
 
 
 EVENT_FEATURE = "concept_drift_error_stream"

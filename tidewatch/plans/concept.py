@@ -8,7 +8,7 @@ from tidewatch.operators import concept as CD
 from tidewatch.operators import error_log as EL
 from tidewatch.operators import labels as L
 from tidewatch.plans import predictions as P
-from tidewatch.session import output_path
+from tidewatch.session import freeze, output_path
 from tidewatch.sources.sinks import append_new_rows
 from tidewatch.sources.tables import read_table
 
@@ -19,7 +19,13 @@ def error_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _alarms(spark, root, detectors):
-    return CD.detect(error_stream(spark, root), detectors=detectors)[0]
+    """Alarms of all ``detectors``; ADWIN, whose chunks follow one another, runs
+    apart from those that search many chunks at once."""
+    errors, scanned = error_stream(spark, root), tuple(d for d in detectors if d != "ADWIN")
+    if len(scanned) == len(detectors) or not scanned:
+        return CD.detect(errors, detectors=detectors)[0]
+    errors = freeze(errors)
+    return CD.detect(errors, detectors=scanned)[0].unionByName(CD.detect(errors, detectors=("ADWIN",))[0])
 
 
 def concept_adwin(spark: SparkSession, root: str) -> DataFrame:
