@@ -13,6 +13,7 @@ JOBS = {
     "duplicate_count": data.duplicate_count,
     "numeric_profile": data.numeric_profile,
     "category_domains": data.category_domains,
+    "account_history_features": features.account_history_features,
     "amount_bands": features.amount_bands,
     "drift_histogram": drift.drift_histogram,
     "drift_tvd": drift.drift_tvd,
@@ -40,7 +41,9 @@ JOBS = {
     "model_leaderboard": evaluation.model_leaderboard,
     "performance_change": evaluation.performance_change,
     "performance_over_time": evaluation.performance_over_time,
+    "label_maturity": evaluation.label_maturity,
     "score_histogram": evaluation.score_histogram,
+    "incident_impact": operations.incident_impact,
     "incident_kpis": operations.incident_kpis,
     "search_log": operations.search_log,
     "incident_timelines": operations.incident_timelines,

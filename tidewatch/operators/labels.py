@@ -9,10 +9,10 @@ keep the latest verdict per prediction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import json_is_empty, utc_day
+from tidewatch.functions.columns import json_is_empty, safe_div, utc_day
 
 OUTPUT_SCHEMA = "prediction long, fraud_probability double"
 
@@ -138,3 +138,31 @@ def labelled_predictions(latest: DataFrame) -> DataFrame:
     """Predictions with a label and a decision, with y = (label >= 0.5)."""
     return (latest.filter(F.col("actual_label").isNotNull() & F.col("prediction").isNotNull())
             .withColumn("y", (F.col("actual_label") >= 0.5).cast("int")))
+
+
+def label_maturity(live: DataFrame, joined: DataFrame, last_received: int | None, waits: list[int]) -> DataFrame:
+    """Quality of each version's weekly cohorts as known ``waits`` days after
+    each prediction, by its latest label received until then.
+
+    A cohort and wait is left out until the last prediction of its week has
+    waited that long at ``last_received``, in microseconds since 1970; without labels nothing is ripe."""
+    day = F.expr("INTERVAL 1 DAY")
+    week = F.date_sub(utc_day("created_at"), F.weekday(utc_day("created_at"))).alias("week_start")
+    cohort = ["model_version_id", "week_start"]
+    sizes = (live.groupBy("model_version_id", week).agg(F.count("*").alias("predictions"))
+             .withColumn("wait_days", F.explode(F.array(*[F.lit(w) for w in waits]))))
+
+    def known(wait: int) -> Column:
+        in_time = F.col("received_at") <= F.col("created_at") + day * wait
+        return F.struct(F.lit(wait).alias("wait_days"), F.max_by(F.when(in_time, F.col("y")), F.when(in_time, F.struct("received_at", "label_id"))).alias("y"))
+
+    verdicts = (joined.groupBy("prediction_row_id", "model_version_id", "created_at", "prediction").agg(F.array(*[known(w) for w in waits]).alias("known"))
+                .select("model_version_id", week, "prediction", F.inline("known")).where("y is not null"))
+    hits = F.col("prediction") * F.col("y")
+    found = verdicts.groupBy(*cohort, "wait_days").agg(F.count("*").alias("labelled"), F.sum("y").alias("positives"), F.sum("prediction").alias("flagged"), F.sum(hits).alias("hits"))
+    ripe = (F.unix_date("week_start") + 7 + F.col("wait_days")).cast("long") * 86_400_000_000 <= F.lit(last_received).cast("long")
+    n = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("labelled", "positives", "flagged", "hits")}
+    return (sizes.where(ripe).join(found, [*cohort, "wait_days"], "left")
+            .select(*cohort, "wait_days", "predictions", n["labelled"].alias("labelled"), F.round(safe_div(n["labelled"], F.col("predictions")), 4).alias("label_share"),
+                    n["positives"].alias("positives"), F.round(safe_div(n["hits"], n["positives"]), 4).alias("recall"),
+                    F.round(safe_div(n["hits"], n["flagged"]), 4).alias("precision")))

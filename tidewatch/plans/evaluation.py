@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import ts_lit, utc_day
 from tidewatch.operators import evaluation as E
+from tidewatch.operators import labels as L
 from tidewatch.plans import catalog as C
 from tidewatch.plans import predictions as P
 from tidewatch.sources.tables import read_table
@@ -55,6 +56,17 @@ def performance_over_time(spark: SparkSession, root: str) -> DataFrame:
             .select(*g, "rows", "precision", "recall", "f1", "average_precision"))
 
 
+WAITS = [1, 7, 14, 28, 56]
+
+
+def label_maturity(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each version's weekly traffic as known after 1 to 56 days of
+    waiting for labels, so that early figures aren't taken for final ones."""
+    labels = read_table(spark, root, "label_feedback")
+    last = labels.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    return L.label_maturity(P.live_log(spark, root), P.joined_labels(spark, root), last, WAITS)
+
+
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Predictions per fraud-probability band and version."""
     return E.score_histogram(P.clean_log(spark, root), V)

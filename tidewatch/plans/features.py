@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import ts_lit
 from tidewatch.operators import features as FE
+from tidewatch.operators.account_history import account_history
 from tidewatch.plans import catalog as C
 from tidewatch.plans import data as PDATA
 from tidewatch.sources.tables import read_table
@@ -56,6 +57,12 @@ def amount_bands(spark: SparkSession, root: str) -> DataFrame:
     return t.select("txn_id", "transaction_amount", FE.value_bands("transaction_amount").alias("band"))
 
 
+def account_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's behaviour as it was known at every transaction, computed
+    anew from the feed to check or replace the features it was delivered with."""
+    return account_history(read_table(spark, root, "txn_records"))
+
+
 def align_features(spark: SparkSession, root: str) -> DataFrame:
     """The twelve model features of each logged request payload."""
     raw = read_table(spark, root, "predictions").dropDuplicates(["id"])

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import oplogs as O
-
+from tidewatch.operators.features import value_bands
+from tidewatch.operators.incident_impact import incident_impact as impact
+from tidewatch.plans import features as PF
 from tidewatch.plans import incidents as I
 from tidewatch.plans import predictions as P
+from tidewatch.session import freeze
 from tidewatch.sources.tables import read_table
 
 
@@ -84,3 +87,13 @@ def activity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+def incident_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each incident cost: the traffic its version served while it was open,
+    with missed fraud and false alarms, as a whole and by segment."""
+    features = PF.align_features(spark, root).withColumnRenamed("id", "prediction_row_id")
+    served = freeze(P.latest(spark, root).join(features, "prediction_row_id")
+                    .select("model_version_id", "created_at", "actual_label", "is_error", "transaction_amount", "region", "device_type",
+                            "merchant_category", value_bands("transaction_amount").alias("amount_band")))
+    return impact(read_table(spark, root, "incidents"), served, ["region", "device_type", "merchant_category", "amount_band"])
