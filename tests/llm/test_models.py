@@ -59,6 +59,28 @@ def test_neighbours_are_found_with_high_recall(spark, monkeypatch):
     assert neighbours.nearest(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_a_search_verifies_few_vectors_at_high_recall():
+    """Spread evenly over all directions, the hardest case for any index."""
+    v = np.random.default_rng(1).standard_normal((6000, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    axes, limit = neighbours.directions(64, 7), neighbours.chi_square_quantile(neighbours.CERTAINTY)
+    tree, hits, verified = neighbours.KdTree(v @ axes), 0, 0
+    for q in range(0, 6000, 200):
+        found, n = neighbours.search(tree, v, np.arange(6000), v[q], v[q] @ axes, q, 10, limit)
+        far = ((v - v[q]) ** 2).sum(axis=1)
+        far[q] = np.inf
+        hits, verified = hits + len({i for _, i in found} & set(np.argsort(far)[:10].tolist())), verified + n
+    assert hits >= 0.9 * 300
+    assert verified <= 0.5 * 30 * 6000
+
+
+def test_equally_near_vectors_rank_by_id(spark):
+    apart = np.random.default_rng(2).standard_normal((2, 48)).tolist()
+    rows = spark.createDataFrame([(i, apart[i % 2], 0) for i in range(200)], VECTORS)
+    got = neighbours.nearest(rows, rows.where("vec_id = 0"), k=25).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [*range(2, 52, 2)]
+
+
 def test_unseen_documents_get_their_language(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     odd = spark.createDataFrame([(-1, None, "en", "s", 0), (-2, "12 !?", None, None, 5)], DOCUMENTS)

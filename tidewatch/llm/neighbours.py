@@ -2,15 +2,18 @@
 
 A projection on Gaussian directions keeps distances in this sense: the squared
 projected distance over the squared true distance follows a chi-square law with
-as many degrees of freedom as there are directions.  Vectors are projected and
-each block of them is indexed by a kd-tree.  A search takes projected
-neighbours in order of distance and verifies each on the original vectors.  It
-stops when a vector as near as the worst result so far would, with high
-probability, have shown up already."""
+as many degrees of freedom as there are directions.  Making the directions
+orthogonal narrows that spread, so the test below errs on the safe side.
+
+Vectors are projected and each block of them is indexed by a kd-tree.  A search
+takes points strictly in order of projected distance and verifies each on the
+original vectors.  It stops when a vector as near as the worst result so far
+would, with high probability, have shown up already."""
 
 from __future__ import annotations
 
 import heapq
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -20,10 +23,11 @@ from pyspark.sql import functions as F
 from tidewatch.llm.storage import embeddings, stored
 from tidewatch.llm.vectors import usable
 
-DIRECTIONS = 8  # even, for the closed form of the chi-square distribution
+DIRECTIONS = 32  # even, for the closed form of the chi-square distribution
 LEAF_ROWS = 32
-BLOCK_ROWS = 8192
-CERTAINTY = 0.98
+BLOCK_ROWS = 32_768
+CERTAINTY = 0.9
+STEP = 32  # points verified between two tests
 
 
 def chi_square_cdf(x: float, degrees: int = DIRECTIONS) -> float:
@@ -81,15 +85,45 @@ class KdTree:
                     heapq.heappush(heap, (self.gap(child, q), child))
 
 
-def search(tree: KdTree, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, projected: np.ndarray, own: int, k: int, limit: float) -> list[tuple[float, int]]:
-    """The ``k`` nearest found, as ``(squared distance, id)``."""
+def directions(dims: int, seed: int) -> np.ndarray:
+    """Random orthogonal directions, scaled as Gaussian ones are on average."""
+    drawn = np.random.default_rng(seed).standard_normal((dims, min(dims, DIRECTIONS)))
+    return np.linalg.qr(drawn)[0] * np.sqrt(dims)
+
+
+def in_order(tree: KdTree, q: np.ndarray):
+    """``(squared distances, rows)`` of all points of the tree, nearest first.  A
+    point waits until no unopened leaf can hold a nearer one."""
+    far, rows, least = [], [], np.inf
+    for gap, leaf in itertools.chain(tree.leaves(q), [(np.inf, None)]):
+        if gap > least or leaf is None:
+            d, r = np.concatenate(far), np.concatenate(rows)
+            ready = d <= gap
+            order = np.argsort(d[ready], kind="stable")
+            yield d[ready][order], r[ready][order]
+            far, rows = [d[~ready]], [r[~ready]]
+            least = far[0].min(initial=np.inf)
+        if leaf is not None:
+            d = ((tree.points[leaf] - q) ** 2).sum(axis=1)
+            far.append(d)
+            rows.append(leaf)
+            least = min(least, d.min())
+
+
+def search(tree: KdTree, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, projected: np.ndarray, own: int, k: int, limit: float) -> tuple[list[tuple[float, int]], int]:
+    """The ``k`` nearest found, as ``(squared distance, id)``, and how many
+    vectors were verified for them."""
     best: list[tuple[float, int]] = []
-    for gap, rows in tree.leaves(projected):
-        if len(best) == k and gap > limit * best[-1][0]:
-            break
-        d = vectors[rows] - query
-        best = heapq.nsmallest(k, best + [x for x in zip((d * d).sum(axis=1).tolist(), ids[rows].tolist(), strict=True) if x[1] != own])
-    return best
+    verified, rounding = 0, 1e-12 * (projected @ projected)  # copies of the query must not seem apart
+    for far, rows in in_order(tree, projected):
+        for at in range(0, len(rows), STEP):
+            if len(best) == k and far[at] > limit * best[-1][0] + rounding:
+                return best, verified
+            some = rows[at:at + STEP]
+            d = vectors[some] - query
+            best = heapq.nsmallest(k, best + [x for x in zip((d * d).sum(axis=1).tolist(), ids[some].tolist(), strict=True) if x[1] != own])
+            verified += len(some)
+    return best, verified
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
@@ -117,10 +151,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, seed: int = 7)
         found = []
         if len(q) and len(v):
             a, b = np.stack(q["embedding"]), np.stack(v["embedding"])
-            directions = np.random.default_rng(seed).standard_normal((a.shape[1], DIRECTIONS))
-            ids, tree = v["vec_id"].to_numpy(), KdTree(b @ directions)
-            for own, x, p in zip(q["vec_id"].tolist(), a, a @ directions, strict=True):
-                found += [(own, i, d) for d, i in search(tree, b, ids, x, p, own, k, limit)]
+            axes = directions(a.shape[1], seed)
+            ids, tree = v["vec_id"].to_numpy(), KdTree(b @ axes)
+            for own, x, p in zip(q["vec_id"].tolist(), a, a @ axes, strict=True):
+                found += [(own, i, d) for d, i in search(tree, b, ids, x, p, own, k, limit)[0]]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "squared"])
 
     dealt = deal(all_rows, blocks, query_blocks, False).union(deal(asked, query_blocks, blocks, True))
