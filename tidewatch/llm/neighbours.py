@@ -24,10 +24,10 @@ from tidewatch.llm.storage import embeddings, stored
 from tidewatch.llm.vectors import usable
 
 DIRECTIONS = 32  # even, for the closed form of the chi-square distribution
-LEAF_ROWS = 32
+LEAF_ROWS = 256
 BLOCK_ROWS = 32_768
 CERTAINTY = 0.9
-STEP = 32  # points verified between two tests
+STEP = 128  # points verified between two tests
 
 
 def chi_square_cdf(x: float, degrees: int = DIRECTIONS) -> float:
