@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -142,15 +143,19 @@ def family_trials(family: str, trials: int, seed: int) -> list[dict]:
     raise ValueError(f"unknown model family {family!r}")
 
 
+def at_once(spark: SparkSession, work: Callable, items: list) -> list:
+    """``work`` done for each of ``items``, several at a time; results in order."""
+    with ThreadPoolExecutor(FIT_AT_ONCE) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(work), items))
+
+
 def fit_side_by_side(train: DataFrame, trials: list[tuple[str, dict]], seed: int = 42) -> list:
     """Fitted classifiers of all ``(family, params)`` on ``train (features, label,
     weight)``, which is read once and kept; several fit at a time."""
     train = train.persist()
     try:
         train.count()
-        fit_one = inheritable_thread_target(train.sparkSession)(lambda trial: classifier(*trial, seed=seed).fit(train))
-        with ThreadPoolExecutor(FIT_AT_ONCE) as pool:
-            return list(pool.map(fit_one, trials))
+        return at_once(train.sparkSession, lambda trial: classifier(*trial, seed=seed).fit(train), trials)
     finally:
         train.unpersist()
 

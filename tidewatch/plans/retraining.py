@@ -30,11 +30,16 @@ OUTCOME = "test_rows bigint, " + ", ".join(f"{s}_{m} double" for s in SIDES for
 
 def fit_boosted(train: DataFrame):
     """Boosted trees whose preprocessing is fitted on the same rows."""
+    return fit_rows(train, "boosted", PARAMS, "positive")
+
+
+def fit_rows(train: DataFrame, family: str, params: dict, weights: str):
+    """A model of raw rows whose preprocessing is fitted on the same rows."""
     if train.select(C.LABEL).distinct().count() < 2:
         raise PM.ContractError("only one class to train on")
     state = FE.fitted_state(FE.fit_scaler(train, C.NUMERIC), FE.fit_vocabulary(train, C.CATEGORICAL))
-    weighted = TR.with_weights(train, C.LABEL, "positive", FE.class_weights(train, C.LABEL))
-    return TR.fit(weighted.withColumn("label", F.col(C.LABEL).cast("double")), state, C.NUMERIC, C.CATEGORICAL, "boosted", PARAMS, PM.SEED)
+    weighted = TR.with_weights(train, C.LABEL, weights, FE.class_weights(train, C.LABEL))
+    return TR.fit(weighted.withColumn("label", F.col(C.LABEL).cast("double")), state, C.NUMERIC, C.CATEGORICAL, family, params, PM.SEED)
 
 
 def compare_retrained(spark: SparkSession, rows: DataFrame, model_path: str) -> tuple:
