@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.samples import DOCUMENTS, documents
 from tidewatch.llm import encoding, line_dedup, mixing, packing, passages, shingle_join, token_files
 from tidewatch.llm.storage import scratch_path
@@ -79,6 +81,17 @@ def test_other_texts_under_one_id_stay(spark):
     assert {r.text for r in shingle_join.keep_one_of_each(apart).collect()} == {text, other}
 
 
+def test_columns_named_like_helpers_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(i, f"the same text of every document here\nits own line {i}" if i < 3 else "one two three four five six seven", "en", "s", 0) for i in range(5)], DOCUMENTS)
+    taken = ["row_key", "rest", "others", "n_lines", "n_dropped", "component_id", "a", "token"]
+    docs = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in taken})
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("line dedup", "near-duplicate documents"):
+        kept = stages[name](spark, docs, "")
+        assert kept.columns == docs.columns and kept.count() == (5 if name == "line dedup" else 4)
+        assert all(r[c] == f"{c}{r.doc_id}" for r in kept.collect() for c in taken)
+
+
 @pytest.mark.parametrize("most", [passages.SORTED_ROWS, 3])
 def test_repeated_bytes_equal_those_of_every_window(docs, rows, monkeypatch, most):
     sort_groups = passages.repeated_starts

@@ -215,10 +215,10 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     unique = named.groupBy("doc_id").count().where("count > 1").isEmpty()
     # a hash skips nulls, so it also takes where they are
     key = F.col("doc_id").cast("bigint") if unique else F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
-    keyed = named.withColumn("row_key", key)
+    keyed = named.select(key.alias("row_key"), "doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
     parts = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), width, percent).select(F.col("doc_id").alias("row_key"), "component_id")
     kept = keyed.select("row_key", "doc_id").join(parts, "row_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns)).union(docs.where("doc_id is null"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
