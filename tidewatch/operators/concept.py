@@ -50,7 +50,7 @@ def positions(errors: DataFrame, key: str = "model_version_id", offset: DataFram
     r = running_sums(base, [key], "_t", ["_one"], tiebreak=["label_id", "prediction_row_id"])
     r = r.withColumnRenamed("cum__one", "n").drop("_t", "_one")
     if offset is not None:
-        r = (r.join(F.broadcast(offset.select(key, F.col("n").alias("_off"))), key, "left")
+        r = (r.join(offset.select(key, F.col("n").alias("_off")), key, "left")
              .withColumn("n", F.col("n") + F.coalesce("_off", F.lit(0))).drop("_off"))
     return r.withColumn("n", F.col("n").cast("long"))
 

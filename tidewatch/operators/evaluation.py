@@ -99,7 +99,7 @@ def leaderboard(ap: DataFrame, auc: DataFrame, metrics: DataFrame, versions: Dat
     j = (ap.select(key, "average_precision")
          .join(auc.select(key, "roc_auc"), key, "left")
          .join(metrics.select(key, F.round("f1", 4).alias("f1")), key, "left")
-         .join(F.broadcast(versions.select(F.col("id").alias(key), "model_name", "version")), key, "left"))
+         .join(versions.select(F.col("id").alias(key), "model_name", "version"), key, "left"))
     # one row per model version: the window covers the registry, not the rows
     w = Window.orderBy(F.desc("average_precision"), F.desc("roc_auc"), F.asc(key))
     return j.select(key, "model_name", "version", "average_precision", "roc_auc", "f1",

@@ -45,7 +45,7 @@ def clean_predictions(raw: DataFrame, versions: DataFrame | None = None) -> Data
           .withColumn("day", utc_day("created_at"))
           .drop("_out", "_empty"))
     if versions is not None:
-        names = F.broadcast(versions.select(F.col("id").alias("model_version_id"), "model_name"))
+        names = versions.select(F.col("id").alias("model_version_id"), "model_name")
         df = df.join(names, "model_version_id", "left")
     else:
         df = df.withColumn("model_name", F.lit(None).cast("string"))

@@ -138,8 +138,7 @@ def registry_changes(audit: DataFrame, versions: DataFrame) -> DataFrame:
     rec = (audit.filter((F.col("resource_type") == "MODEL_VERSION") & F.col("resource_id").isNotNull())
            .select("id", "action", F.col("resource_id").alias("model_version_id"),
                    F.col("timestamp").alias("ts"), details.alias("d")))
-    names = F.broadcast(versions.select(F.col("id").alias("model_version_id"),
-                                        F.col("model_name").alias("_vname")))
+    names = versions.select(F.col("id").alias("model_version_id"), F.col("model_name").alias("_vname"))
     rec = rec.join(names, "model_version_id", "left")
     status = F.when(F.col("action") == "REGISTER_CANDIDATE", F.lit("CANDIDATE")).otherwise(F.col("d.new_status"))
     rec = rec.select("model_version_id", F.coalesce("d.model_name", "_vname").alias("model_name"),
@@ -192,7 +191,7 @@ def prediction_lineage(predictions: DataFrame, history: DataFrame, versions: Dat
                            "training_run_id", "dataset_version"), "production_version_id", "left"))
     prod = bounded_broadcast(prod, max_intervals)
     p = (predictions.dropDuplicates(["id"]).select("id", "model_version_id", "created_at")
-         .join(F.broadcast(v.select("model_version_id", "model_name")), "model_version_id", "left"))
+         .join(v.select("model_version_id", "model_name"), "model_version_id", "left"))
     cond = ((p["model_name"] == prod["model_name"]) & (prod["valid_from"] <= p["created_at"]) &
             (prod["valid_to"].isNull() | (p["created_at"] < prod["valid_to"])))
     j = p.join(prod, cond, "left")

@@ -139,7 +139,7 @@ def incident_timelines(incidents: DataFrame, events: DataFrame, versions: DataFr
     ev = (events.dropDuplicates(["id"])
           .groupBy("incident_id")
           .agg(F.array_sort(F.collect_list(F.struct("created_at", "id", "event_type"))).alias("_e")))
-    names = F.broadcast(versions.select(F.col("id").alias("model_version_id"), "model_name", "version"))
+    names = versions.select(F.col("id").alias("model_version_id"), "model_name", "version")
     hours = (F.unix_micros("resolved_at") - F.unix_micros("opened_at")) / F.lit(3_600_000_000.0)
     return (incidents.select(F.col("id").alias("incident_id"), "model_version_id", "severity", "status",
                              "opened_at", "resolved_at")

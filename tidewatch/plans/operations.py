@@ -69,7 +69,7 @@ AUDIT_ACTIVITIES = {"PROMOTE_MODEL": "promotion", "ROLLBACK_MODEL": "rollback",
 def activities(spark: SparkSession, root: str) -> DataFrame:
     """One row per platform activity with its model name where known."""
     versions = read_table(spark, root, "model_versions")
-    names = F.broadcast(versions.select(F.col("id").alias("model_version_id"), "model_name"))
+    names = versions.select(F.col("id").alias("model_version_id"), "model_name")
     preds = (P.live_log(spark, root).select("model_version_id", F.lit("prediction").alias("activity")))
     inc = read_table(spark, root, "incidents").select("model_version_id", F.lit("incident").alias("activity"))
     kind = F.lit(None).cast("string")
