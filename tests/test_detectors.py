@@ -190,3 +190,17 @@ def test_chunks_searched_at_once_give_the_alarms_of_the_recurrence(spark):
     last = {r.model_version_id: r.n for r in states.groupBy("model_version_id").agg({"n": "max"}).withColumnRenamed("max(n)", "n").collect()}
     assert last == {v: min(len(e), len(f)) for v, (e, f) in values.items()}
     assert states.where("model_version_id = 'quiet'").count() == 14
+
+
+def test_ddm_in_blocks_equals_one_pass():
+    x = (np.random.default_rng(3).random(5000) < np.repeat([0.1, 0.3, 0.15, 0.5, 0.2], 1000)).astype(float)
+    whole, parts = DT.ddm(x, block=len(x)), DT.ddm(x, block=70)
+    assert whole == parts and any(level == "DRIFT" for _, level in whole[0])
+
+
+def test_searches_hold_numbers_only(spark):
+    """A chunk reaches the detectors without the ids of its labels."""
+    rows = [("v", n, f"label-{n}", n / 10, n % 2, (n - 1) // 3) for n in range(7, 0, -1)]
+    errors = spark.createDataFrame(rows, "model_version_id string, n long, label_id string, error double, is_error int, _chunk long")
+    got = {tuple(r) for r in CD.packed(errors).selectExpr("_chunk", "string(n)", "string(error)", "string(is_error)").collect()}
+    assert got == {(0, "[1, 2, 3]", "[0.1, 0.2, 0.3]", "[1.0, 0.0, 1.0]"), (1, "[4, 5, 6]", "[0.4, 0.5, 0.6]", "[0.0, 1.0, 0.0]"), (2, "[7]", "[0.7]", "[1.0]")}
