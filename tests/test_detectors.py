@@ -200,7 +200,14 @@ def test_ddm_in_blocks_equals_one_pass():
 
 def test_searches_hold_numbers_only(spark):
     """A chunk reaches the detectors without the ids of its labels."""
+    from tidewatch.operators import concept as CD
     rows = [("v", n, f"label-{n}", n / 10, n % 2, (n - 1) // 3) for n in range(7, 0, -1)]
     errors = spark.createDataFrame(rows, "model_version_id string, n long, label_id string, error double, is_error int, _chunk long")
     got = {tuple(r) for r in CD.packed(errors).selectExpr("_chunk", "string(n)", "string(error)", "string(is_error)").collect()}
     assert got == {(0, "[1, 2, 3]", "[0.1, 0.2, 0.3]", "[1.0, 0.0, 1.0]"), (1, "[4, 5, 6]", "[0.4, 0.5, 0.6]", "[0.0, 1.0, 0.0]"), (2, "[7]", "[0.7]", "[1.0]")}
+
+
+def test_labels_are_matched_once(spark, sf):
+    """Positions take several passes over the errors, so these are stored first."""
+    from tidewatch.plans import concept
+    assert not concept.error_stream(spark, sf).inputFiles()
