@@ -12,3 +12,7 @@ def test_many_rows_in_one_partition_are_dealt_to_several_tasks(spark):
     assert dealt.collect() == TR.spread(rows.repartition(5), 25_000).collect()  # whatever the order they came in
     assert sorted(dealt.collect()) == sorted(rows.collect())
     assert TR.spread(rows, 10_000) is rows
+
+
+def test_forests_remember_where_rows_stand(spark):
+    assert TR.classifier("random_forest", {}).getCacheNodeIds()
