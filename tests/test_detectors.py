@@ -211,3 +211,19 @@ def test_labels_are_matched_once(spark, sf):
     """Positions take several passes over the errors, so these are stored first."""
     from tidewatch.plans import concept
     assert not concept.error_stream(spark, sf).inputFiles()
+
+
+def test_alarms_leave_a_task_packed(spark):
+    """However many rows of a chunk are flagged, a task returns one row per
+    detector and level, and starting without a state runs no Python."""
+    import pyarrow as pa
+    from tidewatch.operators import concept as CD
+    _, x = streams()
+    x = x.astype(float)
+    want = {(i + 1, level) for i, level in ddm_naive(x)}
+    block = pa.table({"model_version_id": ["v"], "_chunk": [0], "n": [np.arange(1, len(x) + 1)], "error": [x], "is_error": [x]})
+    begins = pa.table({"_chunk": [0], "model_version_id": ["v"], "state": ["{}"]})
+    got = CD._detect_group(("DDM",))(block, begins).to_pylist()
+    assert len(got) <= 3 < len(want)
+    assert {(n, r["level"]) for r in got for n in r["alarms"] or []} == want
+    assert "ExistingRDD" not in CD.empty_state(spark)._jdf.queryExecution().executedPlan().toString()
