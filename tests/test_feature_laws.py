@@ -107,3 +107,10 @@ def test_injected_drift_keeps_its_shares_and_its_rows(spark, data_dir):
                          "avg(ln(transaction_amount - 120)) AS mean", "stddev(ln(transaction_amount - 120)) AS deviation",
                          "max(abs(average_transaction_amount - 0.8 * transaction_amount)) AS gap").first()
     assert abs(r.mobile - 0.88) < 0.01 and abs(r.region - 0.32) < 0.02 and abs(r["mean"] - 6.0) < 0.03 and abs(r.deviation - 0.6) < 0.02 and r.gap < 0.0051
+
+
+def test_aligned_features_keep_columns_of_the_request(spark):
+    """So that no job has to join them back by id."""
+    requests = spark.createDataFrame([("r1", "p1", '{"amount": 5.0}'), ("r2", "p2", None)], "id string, prediction_id string, payload string")
+    got = FE.align_features(requests, "payload", ["transaction_amount"], [], {"transaction_amount": "amount"}, keep=("prediction_id",))
+    assert sorted(tuple(r) for r in got.collect()) == [("r1", "p1", 5.0), ("r2", "p2", 0.0)]
