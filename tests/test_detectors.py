@@ -227,3 +227,22 @@ def test_alarms_leave_a_task_packed(spark):
     assert len(got) <= 3 < len(want)
     assert {(n, r["level"]) for r in got for n in r["alarms"] or []} == want
     assert "ExistingRDD" not in CD.empty_state(spark)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_long_warning_takes_little_memory():
+    """A stream that stays in warning flags nearly every row of a chunk."""
+    import tracemalloc
+    import pyarrow as pa
+    from tidewatch.operators import concept as CD
+    rows = 300_000
+    x = (np.random.default_rng(1).random(rows) < np.where(np.arange(rows) < 20_000, 0.05, 0.054)).astype(float)
+    block = pa.table({"model_version_id": ["v"], "_chunk": [0], "n": [np.arange(1, rows + 1)], "error": [x], "is_error": [x]})
+    begins = pa.table({"_chunk": [0], "model_version_id": ["v"], "state": ["{}"]})
+    tracemalloc.start()
+    try:
+        found = CD._detect_group(("DDM",))(block, begins)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found["alarms"][0]) > rows / 2
+    assert most < 64 * rows
