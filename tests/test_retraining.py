@@ -1,5 +1,7 @@
 """The self-healing job gives the same result wherever it was stopped before."""
 
+import threading
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -76,3 +78,16 @@ def test_without_drift_nothing_is_trained(spark, feed):
         return old.unionByName(old.withColumn("event_time", F.col("event_time") + F.expr("INTERVAL 28 DAYS")))
     r = retraining.self_healing_job(spark, feed(calm)).first()
     assert not r.actionable and set(r.asDict().values()) == {"NONE", False, None}
+
+
+def test_both_models_are_trained_at_the_same_time(spark, sf, scratch, monkeypatch):
+    """Each fit waits for the other one to begin."""
+    both = threading.Barrier(2, timeout=60)
+
+    def begin(train):
+        both.wait()
+        raise Stopped
+
+    monkeypatch.setattr(retraining, "fit_boosted", begin)
+    with pytest.raises(Stopped):
+        retraining.compare_retrained(spark, spark.read.parquet(table_path(sf, "txn_records")), f"{scratch}/model")

@@ -47,7 +47,8 @@ def compare_retrained(spark: SparkSession, rows: DataFrame, model_path: str) ->
     and judge it by the second on the same test rows."""
     split = PM.valid_splits(rows)
     train = split.where("split = 'train'")
-    models = {"candidate": fit_boosted(train), "production": fit_boosted(train.where(F.col("event_time") < ts_lit(C.DRIFT_START)))}
+    known = [train, train.where(F.col("event_time") < ts_lit(C.DRIFT_START))]
+    models = dict(zip(SIDES, TR.at_once(spark, fit_boosted, known)))  # one fit alone leaves cores idle
     models["candidate"].write().overwrite().save(model_path)
     test = split.where("split = 'test'").withColumn("label", F.col(C.LABEL).cast("double"))
     found = TR.test_metrics(PM.score_each(models, test), by="model").collect()
